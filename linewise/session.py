@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,16 +35,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, intermediate tables that cut long lineages and
-    job outputs that must survive executor loss live below it.  The folder
-    must be reachable from every executor, so no machine-local fallback is
-    chosen here: a session without the setting is an error.
+    job outputs that must survive executor loss live below it.  On a
+    cluster the setting is required: a machine-local folder would not be
+    reachable from the executors.  A local-mode session without it (a test
+    or a laptop run) gets a fresh temporary folder, which is then recorded
+    in the session so every job of the session shares it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="linewise-")
+        spark.sparkContext.setCheckpointDir(path)
+    path = path.rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
@@ -53,5 +60,4 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() write below the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+    shared_dir(spark)
