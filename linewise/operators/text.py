@@ -153,11 +153,13 @@ _GRAM = 3
 def _grams(word: Column) -> Column:
     """Every distinct substring of length 0 to 3 of a (folded) word."""
     length = F.length(word)
-    parts = [F.array(F.lit(""))]
-    for k in range(1, _GRAM + 1):
+
+    def of_length(k: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(length - k + 1, F.lit(0)))
-        parts.append(F.filter(F.transform(starts, lambda i, k=k: F.substring(word, i, k)),
-                              lambda g, k=k: F.length(g) == k))
+        pieces = F.transform(starts, lambda i: F.substring(word, i, k))
+        return F.filter(pieces, lambda g: F.length(g) == k)
+
+    parts = [F.array(F.lit(""))] + [of_length(k) for k in range(1, _GRAM + 1)]
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 
