@@ -197,7 +197,7 @@ def compared_line(text_lines: DataFrame) -> Column:
     line = drop_trailing_cr(F.col("line"))
     if "line_no" in text_lines.columns:
         return drop_leading_bom(line, F.col("line_no"))
-    return drop_leading_bom(line)
+    return line
 
 
 def repeated_lines(text_lines: DataFrame, min_files: int = 2) -> DataFrame:

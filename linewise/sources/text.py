@@ -23,16 +23,13 @@ def with_text(text_lines: DataFrame) -> DataFrame:
     """Add ``text``: the stored line with a leading U+FEFF dropped on line 1.
 
     Tokenizing jobs read this column.  NULL lines stay NULL and give no
-    tokens.  Without a ``line_no`` column every line is treated as a first
-    line, which is right for a plain scanned file list only when the mark can
-    appear at the start of a file; callers with line numbers get the exact
-    rule.
+    tokens.  Lines without a ``line_no`` column come from Spark's line
+    reader, which already drops a file's byte-order mark, so they are used
+    as they are.
     """
     if "line_no" in text_lines.columns:
-        text = drop_leading_bom(F.col("line"), F.col("line_no"))
-    else:
-        text = drop_leading_bom(F.col("line"))
-    return text_lines.withColumn("text", text)
+        return text_lines.withColumn("text", drop_leading_bom(F.col("line"), F.col("line_no")))
+    return text_lines.withColumn("text", F.col("line"))
 
 
 def text_dedupe(text_lines: DataFrame) -> DataFrame:
