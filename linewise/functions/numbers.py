@@ -30,6 +30,12 @@ def signed_reading(text: Column) -> Column:
     return F.when(is_signed_reading(text), text.try_cast("int"))
 
 
+def decimal_value(text: Column) -> Column:
+    """The text as a double when it is written as a decimal number, else
+    NULL; an overflowing exponent gives infinity."""
+    return F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("double"))
+
+
 def finite_decimal(text: Column) -> Column:
     """The text as a finite double when it is a decimal number, else NULL.
 

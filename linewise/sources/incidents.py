@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.functions.numbers import calendar_date, finite_decimal
+from linewise.functions.numbers import calendar_date, decimal_value
+from linewise.sources.staging import computed_once
 
 HEADER_MARKER = "X"
 MIN_FIELDS = 5
@@ -35,14 +36,6 @@ def field(n: int) -> Column:
     return F.get(F.col("fields"), n - 1)
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (array) and ``n_fields`` (int) to lines with ``line``."""
-    body = F.regexp_replace(F.col("line"), _TRAILING_EMPTY_FIELDS, "")
-    staged = lines.withColumn("body", body).withColumn("fields", F.split(F.col("body"), "\t", -1))
-    n_fields = F.when(F.col("body") == "", F.lit(0)).otherwise(F.size(F.col("fields")))
-    return staged.withColumn("n_fields", n_fields).drop("body")
-
-
 def is_header() -> Column:
     return F.coalesce(field(1) == HEADER_MARKER, F.lit(False))
 
@@ -53,21 +46,28 @@ def incident_fields(lines: DataFrame) -> DataFrame:
     Added: fields, n_fields, header, x_text, y_text, occurred_time, address,
     offense, date_text, lat, lon, x and y (finite doubles or NULL).
     """
-    split = split_fields(lines)
-    named = split.select(
-        "*",
-        is_header().alias("header"),
-        field(1).alias("x_text"),
-        field(2).alias("y_text"),
-        field(3).alias("occurred_time"),
-        field(4).alias("address"),
-        field(5).alias("offense"),
-        field(6).alias("date_text"),
-        field(8).alias("lat"),
-        field(9).alias("lon"),
-    )
-    return (named.withColumn("x", finite_decimal(F.col("x_text")))
-            .withColumn("y", finite_decimal(F.col("y_text"))))
+    fields = F.split(F.regexp_replace(F.col("line"), _TRAILING_EMPTY_FIELDS, ""), "\t", -1)
+    staged = lines.withColumn("fields", fields)
+    empty = (F.size("fields") == 1) & (F.get(F.col("fields"), 0) == "")
+    named = computed_once(staged, {
+        "n_fields": F.when(empty, F.lit(0)).otherwise(F.size("fields")),
+        "header": is_header(),
+        "x_text": field(1),
+        "y_text": field(2),
+        "occurred_time": field(3),
+        "address": field(4),
+        "offense": field(5),
+        "date_text": field(6),
+        "lat": field(8),
+        "lon": field(9),
+        "x_value": decimal_value(field(1)),
+        "y_value": decimal_value(field(2)),
+    })
+    return named.withColumn("x", _finite("x_value")).withColumn("y", _finite("y_value"))
+
+
+def _finite(name: str) -> Column:
+    return F.when(F.abs(F.col(name)) < float("inf"), F.col(name))
 
 
 def records(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.numbers import calendar_date, is_signed_reading
 from linewise.functions.strings import drop_trailing_cr
+from linewise.sources.staging import computed_once
 
 MISSING_TEMPERATURE = 9999
 VALID_QUALITY_CODES = ("0", "1", "4", "5", "9")
@@ -35,29 +36,28 @@ def weather_fields(lines: DataFrame, missing: int = MISSING_TEMPERATURE,
     """Add the decoded layout columns to a DataFrame with a ``line`` column.
 
     Added: body (line without its trailing CR), length, station (NULL under
-    15 characters), year, month, day_text, obs_time, temperature_text,
+    15 characters), year, month, day_text, obs_time,
     well_formed, temperature and quality (NULL unless well formed), valid.
+    The decoding runs once per row (see :func:`computed_once`).
     """
-    body = drop_trailing_cr(F.col("line"))
-    staged = lines.withColumn("body", body).withColumn("length", F.length("body"))
+    staged = lines.withColumn("body", drop_trailing_cr(F.col("line")))
+    length = F.length("body")
     temperature_text = F.substring("body", 88, 5)
-    well_formed = (F.col("length") >= MIN_LINE_LENGTH) & is_signed_reading(temperature_text)
-    staged = staged.select(
-        "*",
-        F.when(F.col("length") >= STATION_END, F.substring("body", 5, 11)).alias("station"),
-        F.substring("body", 16, 4).alias("year"),
-        F.substring("body", 20, 2).alias("month"),
-        F.substring("body", 16, 8).alias("day_text"),
-        F.substring("body", 24, 4).alias("obs_time"),
-        temperature_text.alias("temperature_text"),
-        well_formed.alias("well_formed"),
-    )
-    temperature = F.when(F.col("well_formed"), F.col("temperature_text").try_cast("int"))
-    quality = F.when(F.col("well_formed"), F.substring("body", 93, 1))
-    staged = staged.withColumn("temperature", temperature).withColumn("quality", quality)
+    well_formed = (length >= MIN_LINE_LENGTH) & is_signed_reading(temperature_text)
+    decoded = computed_once(staged, {
+        "length": length,
+        "station": F.when(length >= STATION_END, F.substring("body", 5, 11)),
+        "year": F.substring("body", 16, 4),
+        "month": F.substring("body", 20, 2),
+        "day_text": F.substring("body", 16, 8),
+        "obs_time": F.substring("body", 24, 4),
+        "well_formed": well_formed,
+        "temperature": F.when(well_formed, temperature_text.try_cast("int")),
+        "quality": F.when(well_formed, F.substring("body", 93, 1)),
+    })
     valid = (F.col("well_formed") & (F.col("temperature") != F.lit(missing))
              & F.col("quality").isin(*quality_codes))
-    return staged.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return decoded.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
 def malformed_reason() -> Column:

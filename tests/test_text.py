@@ -38,7 +38,10 @@ def test_letter_count_counts_ascii_letters_only(spark):
 
 def test_find_pattern_folds_ascii_case_only(spark):
     lines = text_lines(spark, LINES + ["Kelvin kelvin"])
-    words = lambda needle: sorted(r.word for r in ops.find_pattern(lines, needle).collect())
+
+    def words(needle):
+        return sorted(r.word for r in ops.find_pattern(lines, needle).collect())
+
     assert words("cool") == ["COOL", "Cool", "cool", "cool,", "precooler"]
     assert words("c.ol") == ["c.ol"]
     assert words("CAFÉ") == []
