@@ -9,15 +9,17 @@ from linewise.session import ensure_checkpoint_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component): each node labelled with the smallest id reachable
-    from it.  ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` of the
-    same type and is read as undirected.
+    """(id, component): each node labelled with the smallest id in its
+    connected component.  ``nodes`` has ``id``; ``edges`` has ``src`` and
+    ``dst`` of the same type and is read as undirected.
 
-    Minimum-label propagation: every round each node takes the smallest
-    label among itself and its neighbours, until a round changes nothing
-    (at most the graph's diameter plus one rounds).  Each round's labels are
-    checkpointed to the shared folder, so the plan stays one round deep and
-    a lost executor costs one round's work, not the whole history.
+    Minimum-label propagation with pointer jumping: in every round a node
+    takes the smallest label among its own and its neighbours', then the
+    label of that label.  Labels only decrease and always name a node of
+    the same component, so at the fixed point every component carries its
+    smallest id; jumping shortens long chains to a logarithmic number of
+    rounds.  Each round's labels are checkpointed to the shared folder, so
+    the plan stays one round deep and a lost executor costs one round.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     both = (edges.select("src", "dst")
@@ -26,13 +28,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .checkpoint())
     labels = nodes.select("id", F.col("id").alias("component")).checkpoint()
     while True:
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component")
-        updated = (labels.unionByName(offers).groupBy("id")
-                   .agg(F.min("component").alias("component"))
-                   .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("component", "before"), "id")
-                   .where(F.col("component") != F.col("before")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
+        offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
+                  .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer")))
+        stepped = labels.join(offers, "id", "left").select(
+            "id", F.col("component").alias("before"),
+            F.least("component", F.coalesce("offer", "component")).alias("component"))
+        targets = stepped.select(F.col("id").alias("component"), F.col("component").alias("jump"))
+        jumped = stepped.join(targets, "component", "left").select(
+            "id", "before", F.least("component", F.coalesce("jump", "component")).alias("component"))
+        jumped = jumped.checkpoint()
+        if jumped.where(F.col("component") != F.col("before")).isEmpty():
+            return jumped.select("id", "component")
+        labels = jumped.select("id", "component")
