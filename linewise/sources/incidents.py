@@ -118,9 +118,11 @@ def incident_malformed(lines: DataFrame) -> DataFrame:
     Columns: source_file, line_no, line, reason (too_few_fields, bad_point or
     short_location).  Headers are never rejected.
     """
-    fields = incident_fields(incident_dedupe(lines.select("source_file", "line_no", "line")))
+    fields = incident_fields(lines.select("source_file", "line_no", "line"))
     tagged = fields.select("source_file", "line_no", "line", malformed_reason().alias("reason"))
-    return tagged.where(F.col("reason").isNotNull())
+    # Copies of a position are identical, so they get the same reason:
+    # filtering first leaves only the few rejected lines to deduplicate.
+    return incident_dedupe(tagged.where(F.col("reason").isNotNull()))
 
 
 def fail_on(df: DataFrame, malformed: Column, what: str) -> DataFrame:
