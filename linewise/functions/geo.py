@@ -22,6 +22,16 @@ def planar_distance_m(x: Column, y: Column, cx: Column | float, cy: Column | flo
     return F.sqrt(dx * dx + dy * dy) * F.lit(METRES_PER_FOOT)
 
 
+planar_distance = planar_distance_m
+
+
+def filter_radius(df, x: str, y: str, center: tuple[float, float], radius_m: float):
+    """Rows strictly within ``radius_m`` metres of the centre; NaN distances
+    and the exact boundary are outside."""
+    distance = planar_distance_m(F.col(x), F.col(y), center[0], center[1])
+    return df.where(distance < F.lit(float(radius_m)))
+
+
 def grid_cell(value: Column, cell_size: float) -> Column:
     """Index of the grid cell holding a coordinate; negative values round down."""
     return F.floor(value / F.lit(float(cell_size))).cast("bigint")

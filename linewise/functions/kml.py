@@ -47,6 +47,9 @@ def placemark(coordinates: Column, description_prefix: Column | str) -> Column:
     )
 
 
+kml_placemark = placemark
+
+
 def document_from_sorted(placemarks: Column) -> Column:
     """A complete document from an array of placemarks already in order."""
     return F.concat(F.lit(KML_HEADER + "\n"), F.array_join(placemarks, "\n"), F.lit("\n" + KML_FOOTER))

@@ -45,6 +45,11 @@ def finite_decimal(text: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def planar_coordinates(text: Column) -> Column:
+    """A coordinate field as a finite double, NULL when not a decimal number."""
+    return finite_decimal(text)
+
+
 def calendar_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """The text as a DATE when it is a real calendar date in the given
     fixed-width format, else NULL."""

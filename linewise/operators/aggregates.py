@@ -14,6 +14,33 @@ def count_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """(key): each key once; byte-different spellings stay apart."""
+    return df.select(key).distinct()
+
+
+def max_by_key(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
+    """(key, max_value): largest value per key (partial maxima per task)."""
+    return df.groupBy(key).agg(F.max(value).alias(alias or f"max_{value}"))
+
+
+def min_by_key(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
+    """(key, min_value): smallest value per key (partial minima per task)."""
+    return df.groupBy(key).agg(F.min(value).alias(alias or f"min_{value}"))
+
+
+def sort_by_key(df: DataFrame, key: str, total: bool = True) -> DataFrame:
+    """Rows ordered by key bytes (Spark's string order is UTF-8 byte order,
+    which is code-point order): a range-partitioned global sort, or with
+    ``total=False`` only within each partition, as a reducer's file is."""
+    return df.orderBy(key) if total else df.sortWithinPartitions(key)
+
+
+def sort_by_count(df: DataFrame, key: str, count: str = "n") -> DataFrame:
+    """Rows ordered by count, largest first, ties by key."""
+    return df.orderBy(F.desc(count), F.asc(key))
+
+
 def labelled_total(df: DataFrame, label: str) -> DataFrame:
     """(label, n): all rows under one constant label.
 

@@ -46,6 +46,12 @@ def kml_documents(placemarks: DataFrame, *keys: str) -> DataFrame:
     return docs.select(*keys, "placemarks", "kml")
 
 
+def kml_document(placemarks: DataFrame) -> DataFrame:
+    """(kml): every placemark between the header and the footer, sorted by
+    text; no row when there is no placemark."""
+    return kml_documents(placemarks).select("kml")
+
+
 def radius_placemarks(lines: DataFrame, offense: str = RADIUS_OFFENSE, center: tuple[float, float] = CENTER,
                       radius_m: float = RADIUS_M, description: str = RADIUS_DESCRIPTION,
                       on_malformed: str = ON_MALFORMED_DROP) -> DataFrame:

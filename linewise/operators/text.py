@@ -36,6 +36,28 @@ def tokens(text_lines: DataFrame, *keep: str) -> DataFrame:
     return text.select(*keep, F.explode(tokenize(F.col("text"))).alias("word"))
 
 
+def tokenize_rows(df: DataFrame, col: str = "line", *keep: str) -> DataFrame:
+    """One row per token of ``col`` (column ``word``), keeping ``keep``."""
+    return df.select(*keep, F.explode(tokenize(F.col(col))).alias("word"))
+
+
+def explode_chars(df: DataFrame, col: str = "line", *keep: str) -> DataFrame:
+    """One row per character (column ``ch``) other than space and LF."""
+    chars = df.select(*keep, F.explode(F.split(F.col(col), "", -1)).alias("ch"))
+    return chars.where(~F.col("ch").isin("", " ", "\n"))
+
+
+def filter_ascii_letters(df: DataFrame, col: str = "ch") -> DataFrame:
+    """Rows whose value is one ASCII letter a-z or A-Z (``é`` is not)."""
+    value = F.col(col)
+    return df.where(value.rlike("^[a-zA-Z]$") & (F.length(value) == 1))
+
+
+def filter_contains(df: DataFrame, col: str, needle: str) -> DataFrame:
+    """Rows whose value holds the needle literally, ASCII case folded."""
+    return df.where(contains_ascii_folded(F.col(col), needle))
+
+
 def word_count(text_lines: DataFrame) -> DataFrame:
     """(word, n): occurrences of every token; case and punctuation kept.
 

@@ -65,3 +65,14 @@ def write_kml_file(placemarks: DataFrame, path: str) -> None:
     for part in list_files(staging, ".txt"):
         move(part, path)
     delete_dir(staging)
+
+
+def write_kml(placemarks: DataFrame, path: str, shards: int = 1) -> None:
+    """Write a map: one document at ``path`` for one shard, else a folder
+    of ``shard=<n>.kml`` complete documents; rows go to shards by a hash
+    of their position in the export (source_file, line_no)."""
+    if shards == 1:
+        write_kml_file(placemarks, path)
+        return
+    shard = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(shards)).cast("int")
+    write_kml_files(placemarks.withColumn("shard", shard), path, key="shard")

@@ -36,6 +36,35 @@ def field(n: int) -> Column:
     return F.get(F.col("fields"), n - 1)
 
 
+# Incident positions read by the jobs: column -> 1-based field number.
+INCIDENT_POSITIONS = {"x": 1, "y": 2, "offense": 5, "lat": 8, "lon": 9}
+
+
+def scan_delimited(lines: DataFrame, positions: dict[str, int] | None = None, sep: str = "\t") -> DataFrame:
+    """Delimited lines as a table of text columns by field position.
+
+    One trailing CR and trailing empty fields are dropped first; every
+    separator splits (no quoting, no trimming); an absent field is NULL.
+    """
+    positions = positions or INCIDENT_POSITIONS
+    quoted = "\\Q" + sep + "\\E"
+    body = F.regexp_replace(F.col("line"), f"(?:{quoted})*\\r?\\z", "")
+    parts = F.split(body, quoted, -1)
+    return lines.select(*[F.get(parts, n - 1).alias(name) for name, n in positions.items()])
+
+
+def filter_header(df: DataFrame, col: str = "x", marker: str = HEADER_MARKER) -> DataFrame:
+    """Rows whose first field is not the header marker, wherever they are."""
+    return df.where(~F.coalesce(F.col(col) == marker, F.lit(False)))
+
+
+def filter_category(df: DataFrame, col: str, values) -> DataFrame:
+    """Rows whose category equals one of the values exactly (case-sensitive,
+    untrimmed)."""
+    values = [values] if isinstance(values, str) else list(values)
+    return df.where(F.col(col).isin(*values))
+
+
 def is_header() -> Column:
     return F.coalesce(field(1) == HEADER_MARKER, F.lit(False))
 

@@ -31,6 +31,42 @@ ON_MALFORMED_DROP = "drop"
 ON_MALFORMED_FAIL = "fail"
 
 
+# Weather layout: column -> (1-based start, length).
+WEATHER_LAYOUT = {"year": (16, 4), "temperature": (88, 5), "quality": (93, 1)}
+
+
+def scan_fixed_width(lines: DataFrame, layout: dict[str, tuple[int, int]] | None = None,
+                     on_malformed: str = ON_MALFORMED_DROP) -> DataFrame:
+    """Fixed-width lines as a table: one text column per layout entry, with
+    ``temperature`` decoded as a signed reading.
+
+    A line is malformed when, after dropping a trailing CR, it is shorter
+    than the layout or its temperature field is not a signed reading; such
+    lines are left out (``drop``) or stop the job (``fail``).
+    """
+    layout = layout or WEATHER_LAYOUT
+    body = drop_trailing_cr(F.col("line"))
+    end = max(start + length - 1 for start, length in layout.values())
+    staged = lines.withColumn("body", body)
+    columns = {name: F.substring("body", start, length) for name, (start, length) in layout.items()}
+    well_formed = F.length("body") >= end
+    if "temperature" in columns:
+        well_formed = well_formed & is_signed_reading(columns["temperature"])
+        columns["temperature"] = F.when(well_formed, columns["temperature"].try_cast("int"))
+    decoded = computed_once(staged, {**columns, "well_formed": well_formed})
+    return guard_malformed(decoded, on_malformed).select(*layout)
+
+
+def filter_missing(df: DataFrame, col: str = "temperature", missing: int = MISSING_TEMPERATURE) -> DataFrame:
+    """Rows whose reading is not the missing value (only +9999: -9999 stays)."""
+    return df.where(F.col(col) != F.lit(missing))
+
+
+def filter_quality(df: DataFrame, col: str = "quality", codes: str = "".join(VALID_QUALITY_CODES)) -> DataFrame:
+    """Rows whose quality code is one of the given characters."""
+    return df.where(F.col(col).isin(*codes))
+
+
 def weather_fields(lines: DataFrame, missing: int = MISSING_TEMPERATURE,
                    quality_codes: tuple[str, ...] = VALID_QUALITY_CODES) -> DataFrame:
     """Add the decoded layout columns to a DataFrame with a ``line`` column.
