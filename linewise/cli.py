@@ -1,6 +1,6 @@
 """Command line: run one job from input locations to an output location.
 
-    spark-submit -m linewise <job> --input TABLES_OR_FILES --output PATH
+    python -m linewise <job> --input TABLES_OR_FILES --output PATH
         [--format parquet|text] [--on-malformed drop|fail] [--quarantine PATH]
         [--needle WORD] [--shards N] [--places PATH]
 
