@@ -20,10 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.operators import incidents, kml, spatial, text, weather
+from linewise.operators import incidents, kml, text, weather
 from linewise.session import build_session
 from linewise.sinks.files import refuse_existing
-from linewise.sinks.kml import write_kml_file, write_kml_files
+from linewise.sinks.kml import write_kml, write_kml_file, write_kml_files
 from linewise.sinks.text import write_key_value, write_keys, write_ordered_lines
 from linewise.sources import incidents as incident_source
 from linewise.sources import weather as weather_source
@@ -90,19 +90,12 @@ def run_incidents(spark, args, job: str) -> None:
         write_kml_file(kml.radius_placemarks(lines, on_malformed=mode), args.output)
         _quarantine(incident_source.incident_malformed(lines), args)
     elif job == "kml_sharded_export":
-        marks = kml.radius_placemarks(lines, on_malformed=mode)
-        shard = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(args.shards)).cast("int")
-        write_kml_files(marks.withColumn("shard", shard), args.output, key="shard")
+        write_kml(kml.radius_placemarks(lines, on_malformed=mode), args.output, shards=args.shards)
     elif job == "kml_by_offense":
-        rows = incidents.with_distance(incident_source.located(lines).where(F.col("n_fields") >= 9))
-        rows = rows.where(F.col("distance_m") < F.lit(incidents.RADIUS_M))
-        marks = kml.with_placemark(rows, F.concat(F.col("offense"), F.lit(kml.OFFENSE_DESCRIPTION_SUFFIX)))
-        write_kml_files(marks, args.output, key="offense")
+        write_kml_files(kml.offense_placemarks(lines), args.output, key="offense")
     elif job == "kml_by_place":
         places = read_table(spark, args.places or args.input, PLACES)
-        rows = spatial.within_places(incident_source.located(lines).where(F.col("n_fields") >= 9), places)
-        description = F.concat(F.col("offense"), F.lit(" near "), F.col("place_name"), F.lit(". Location: "))
-        write_kml_files(kml.with_placemark(rows, description), args.output, key="place_id")
+        write_kml_files(kml.place_placemarks(lines, places), args.output, key="place_id")
     elif job == "incident_parse":
         incident_source.incident_parse(lines).write.parquet(args.output)
         _quarantine(incident_source.incident_malformed(lines), args)

@@ -73,26 +73,37 @@ def radius_kml(lines: DataFrame, offense: str = RADIUS_OFFENSE, center: tuple[fl
     return kml_documents(marks).select("kml")
 
 
+def offense_placemarks(lines: DataFrame, center: tuple[float, float] = CENTER, radius_m: float = RADIUS_M,
+                       suffix: str = OFFENSE_DESCRIPTION_SUFFIX) -> DataFrame:
+    """Placemark rows of every offense within the radius; descriptions read
+    ``<offense><suffix><coordinates>``."""
+    rows = with_distance(located(lines).where(F.col("n_fields") >= LOCATION_FIELDS), center)
+    rows = rows.where(F.col("distance_m") < F.lit(float(radius_m)))
+    return with_placemark(rows, F.concat(F.col("offense"), F.lit(suffix)))
+
+
 def kml_by_offense(lines: DataFrame, center: tuple[float, float] = CENTER, radius_m: float = RADIUS_M,
                    suffix: str = OFFENSE_DESCRIPTION_SUFFIX) -> DataFrame:
     """(offense, placemarks, kml): one map per offense of the located records
     with all nine fields strictly within the radius."""
-    rows = with_distance(located(lines).where(F.col("n_fields") >= LOCATION_FIELDS), center)
-    rows = rows.where(F.col("distance_m") < F.lit(float(radius_m)))
-    marks = with_placemark(rows, F.concat(F.col("offense"), F.lit(suffix)))
-    return kml_documents(marks, "offense")
+    return kml_documents(offense_placemarks(lines, center, radius_m, suffix), "offense")
 
 
-def kml_by_place(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """(place_id, placemarks, kml): one map per place of the located records
-    with all nine fields within that place's radius; descriptions read
-    ``<offense> near <place name>. Location: <coordinates>``."""
+def place_placemarks(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """Placemark rows of every located record within each place's radius;
+    descriptions read ``<offense> near <place name>. Location: <coordinates>``."""
     from linewise.operators.spatial import within_places
 
     rows = located(lines).where(F.col("n_fields") >= LOCATION_FIELDS)
     near = within_places(rows, places)
     description = F.concat(F.col("offense"), F.lit(" near "), F.col("place_name"), F.lit(". Location: "))
-    return kml_documents(with_placemark(near, description), "place_id")
+    return with_placemark(near, description)
+
+
+def kml_by_place(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """(place_id, placemarks, kml): one map per place of the located records
+    with all nine fields within that place's radius."""
+    return kml_documents(place_placemarks(lines, places), "place_id")
 
 
 def kml_sharded_export(lines: DataFrame, shards: int = DEFAULT_SHARDS, offense: str = RADIUS_OFFENSE,

@@ -55,12 +55,7 @@ def test_kml_file_equals_document_with_final_lf(spark, sf001, scratch):
 def test_kml_files_per_key(spark, sf001, scratch):
     lines = read_table(spark, sf001, "incident_lines")
     docs = {r.offense: r.kml for r in kml.kml_by_offense(lines).collect()}
-    from pyspark.sql import functions as F
-
-    from linewise.operators.incidents import with_distance
-    from linewise.sources.incidents import located
-    rows = with_distance(located(lines).where(F.col("n_fields") >= 9)).where(F.col("distance_m") < 350)
-    marks = kml.with_placemark(rows, F.concat(F.col("offense"), F.lit(kml.OFFENSE_DESCRIPTION_SUFFIX)))
+    marks = kml.offense_placemarks(lines)
     paths = write_kml_files(marks, f"{scratch}/by_offense", key="offense")
     assert len(paths) == len(docs)
     for path in paths:
