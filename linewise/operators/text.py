@@ -264,8 +264,14 @@ def heavy_hitter_words(text_lines: DataFrame, threshold: float = 0.005,
     """
     from linewise.operators.sketches import misra_gries
 
+    from linewise.session import ensure_checkpoint_dir
+
     capacity = math.ceil(1.0 / slack)
-    summary = misra_gries(tokens(text_lines).select("word"), "word", capacity)
+    ensure_checkpoint_dir(text_lines.sparkSession)
+    # The summaries (at most capacity + 1 rows per partition) are written
+    # once, so the text is read in a single pass for both the total and the
+    # estimates.
+    summary = misra_gries(tokens(text_lines).select("word"), "word", capacity).checkpoint()
     total = summary.where(F.col("word").isNull()).agg(F.sum("count")).scalar()
     estimates = (summary.where(F.col("word").isNotNull())
                  .groupBy("word").agg(F.sum("count").cast("double").alias("estimated_n")))

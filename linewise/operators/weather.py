@@ -36,7 +36,7 @@ def min_temperature(lines: DataFrame, on_malformed: str = ON_MALFORMED_DROP) ->
             .agg(F.min("temperature").alias("min_temperature")))
 
 
-def _extremes(*keys: str):
+def _extremes():
     return (F.max("temperature").alias("max_temperature"),
             F.min("temperature").alias("min_temperature"),
             F.count("*").alias("readings"))
@@ -87,16 +87,17 @@ def hot_station_share(lines: DataFrame) -> DataFrame:
     """(rank, station, lines, share): each station's share of all well-formed
     stored lines, largest first (ties by station).
 
-    The total is a scalar subquery over the per-station counts, so no row
-    travels to a single task; the ranking window sees one row per station.
+    The lines are read once: per-station counts combine partially before
+    the shuffle, and the ranking window over the stations (one row each)
+    also yields the grand total.
     """
     fields = weather_fields(lines).where(F.col("well_formed"))
     per_station = fields.groupBy("station").agg(F.count("*").alias("lines"))
-    total = per_station.agg(F.sum("lines")).scalar()
     order = Window.orderBy(F.desc("lines"), F.asc("station"))
+    everything = Window.partitionBy()
     return per_station.select(
         F.row_number().over(order).cast("int").alias("rank"), "station", "lines",
-        (F.col("lines") / total).cast("double").alias("share"),
+        (F.col("lines") / F.sum("lines").over(everything)).cast("double").alias("share"),
     )
 
 
@@ -104,15 +105,15 @@ def yearly_mean_temperature(lines: DataFrame) -> DataFrame:
     """(station, year, mean_temperature, readings): mean valid reading per
     station and year, counting each distinct observation line once.
 
-    Identical line texts (after dropping a trailing CR) are collapsed by an
-    aggregation keyed by the text itself, whose partial step already removes
+    Identical line texts (after dropping a trailing CR) are collapsed by a
+    distinct keyed by the text itself, whose partial step already removes
     copies that meet in one map task; the mean is then a second, small
     aggregation.
     """
     valid = valid_readings(lines)
-    distinct_lines = (valid.groupBy("body")
-                      .agg(F.first("station").alias("station"), F.first("year").alias("year"),
-                           F.first("temperature").alias("temperature")))
+    # Station, year and temperature are functions of the text, so this is a
+    # distinct on the text (a hash aggregation with no buffers).
+    distinct_lines = valid.select("body", "station", "year", "temperature").distinct()
     return distinct_lines.groupBy("station", "year").agg(
         F.avg("temperature").cast("double").alias("mean_temperature"),
         F.count("*").alias("readings"),
