@@ -6,18 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed reading is a sign and four ASCII digits, or five ASCII digits.
-SIGNED_READING_PATTERN = r"^([+-][0-9]{4}|[0-9]{5})$"
+SIGNED_READING_PATTERN = r"^([+-][0-9]{4}|[0-9]{5})\z"
 
 # A finite decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction) and an optional exponent, surrounded by spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # YYYY-MM-DD and YYYYMMDD shapes; the calendar check is done by to_date.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 
 # HH:MM with hour 00-23 and minute 00-59.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def is_signed_reading(text: Column) -> Column:

@@ -50,7 +50,7 @@ def explode_chars(df: DataFrame, col: str = "line", *keep: str) -> DataFrame:
 def filter_ascii_letters(df: DataFrame, col: str = "ch") -> DataFrame:
     """Rows whose value is one ASCII letter a-z or A-Z (``é`` is not)."""
     value = F.col(col)
-    return df.where(value.rlike("^[a-zA-Z]$") & (F.length(value) == 1))
+    return df.where(value.rlike(r"^[a-zA-Z]\z") & (F.length(value) == 1))
 
 
 def filter_contains(df: DataFrame, col: str, needle: str) -> DataFrame:

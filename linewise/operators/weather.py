@@ -129,7 +129,7 @@ def station_trend_fit(lines: DataFrame, min_years: int = 3) -> DataFrame:
     computed with numerically stable updates, so the slope does not suffer
     from cancellation in sums of squared years.
     """
-    means = yearly_mean_temperature(lines).where(F.col("year").rlike("^[0-9]{4}$"))
+    means = yearly_mean_temperature(lines).where(F.col("year").rlike(r"^[0-9]{4}\z"))
     points = means.select("station", F.col("year").cast("int").alias("x"),
                           F.col("mean_temperature").alias("y"))
     fitted = points.groupBy("station").agg(

@@ -104,17 +104,17 @@ def test_trailing_tabs_and_carriage_return(spark):
 
 
 def test_decimal_parsing(spark):
-    texts = ["1.5", " 2", "-3e2", ".5", "5.", "+1E-1 ", "n/a", "", "NaN", "inf", "1e999", "0x10", "1d", "1,5"]
+    texts = ["1.5", " 2", "-3e2", ".5", "5.", "+1E-1 ", "n/a", "", "NaN", "inf", "1e999", "0x10", "1d", "1,5", "1\r"]
     rows = [[t, "0", "", "", "THEFT"] for t in texts]
     parsed = [r.x for r in source.incident_parse(incident_lines(spark, rows)).orderBy("line_no").collect()]
-    assert parsed == [1.5, 2.0, -300.0, 0.5, 5.0, 0.1, None, None, None, None, None, None, None, None]
+    assert parsed == [1.5, 2.0, -300.0, 0.5, 5.0, 0.1, None, None, None, None, None, None, None, None, None]
 
 
 def test_offense_variants_and_months(spark):
     rows = [["1", "2", "10:00", "A", "theft ", "2020-02-30"], ["1", "2", "25:00", "A", "THEFT", "2020-02-03"],
-            ["1", "2", "09:59", "A", "Theft  Auto", "2020-02-03x"]]
+            ["1", "2", "09:59", "A", "Theft  Auto", "2020-02-03x"], ["1", "2", "09:59\r", "A", "B", "2020-02-03\r", "t"]]
     lines = incident_lines(spark, rows)
-    variants = {r.offense: r.canonical for r in ops.offense_variants(lines).collect()}
+    variants = {r.offense: r.canonical for r in ops.offense_variants(lines).where("offense <> 'B'").collect()}
     assert variants == {"theft ": "THEFT", "Theft  Auto": "THEFT AUTO"}
     months = [tuple(r) for r in ops.offense_counts_by_month(lines).collect()]
     assert months == [("2020-02", "THEFT", 1)]
