@@ -161,6 +161,16 @@ def radius_count_by_offense(lines: DataFrame, center: tuple[float, float] = CENT
     return count_by_key(near, "offense")
 
 
+def radius_count_by_month(lines: DataFrame, offense: str = RADIUS_OFFENSE, center: tuple[float, float] = CENTER,
+                          radius_m: float = RADIUS_M) -> DataFrame:
+    """(month, n): the radius search as a monthly series by the date the
+    incident occurred (field 6, a real YYYY-MM-DD date); rows without a
+    valid date are left out of the series."""
+    rows = radius_matches(lines, offense, center, radius_m)
+    dated = rows.where(calendar_date(F.col("date_text")).isNotNull())
+    return count_by_key(dated.withColumn("month", F.substring("date_text", 1, 7)), "month")
+
+
 def radius_count_sweep(lines: DataFrame, radii: Sequence[float] = SWEEP_RADII, offense: str = RADIUS_OFFENSE,
                        center: tuple[float, float] = CENTER) -> DataFrame:
     """(radius_m, n): candidates strictly within each radius (0 allowed).
@@ -224,6 +234,6 @@ __all__ = [
     "REASON_SHORT_LOCATION", "distinct_locations", "distinct_locations_approx", "grid_cells",
     "hotspot_cells_top_k", "incident_grid_density", "incident_hour_profile", "offense_count",
     "offense_count_malformed", "offense_counts_by_category", "offense_counts_by_month",
-    "offense_variants", "radius_candidates", "radius_count", "radius_count_by_offense",
+    "offense_variants", "radius_candidates", "radius_count", "radius_count_by_month", "radius_count_by_offense",
     "radius_count_malformed", "radius_count_sweep", "radius_matches", "top_addresses", "with_distance",
 ]

@@ -77,6 +77,13 @@ def top_words(text_lines: DataFrame, k: int = 100) -> DataFrame:
     return ranked_top(word_count(text_lines), k, [F.desc("n"), F.asc("word")])
 
 
+def word_length_histogram(text_lines: DataFrame) -> DataFrame:
+    """(length, words, tokens): per token length in code points, the number
+    of distinct words and of token occurrences of that length."""
+    counts = word_count(text_lines).withColumn("length", F.length("word"))
+    return counts.groupBy("length").agg(F.count("*").alias("words"), F.sum("n").alias("tokens"))
+
+
 def word_document_frequency(text_lines: DataFrame) -> DataFrame:
     """(word, files): number of distinct source files containing each token.
 

@@ -140,6 +140,18 @@ SELECT offense, count(*)::BIGINT AS n FROM ({_LOCATED_SQL}) l WHERE {_CENTRE_DIS
 """
 
 
+def radius_count_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.radius_count_by_month(_lines(spark, folder))
+
+
+RADIUS_COUNT_BY_MONTH_SQL = f"""
+SELECT substr(date_text, 1, 7) AS month, count(*)::BIGINT AS n
+FROM ({_RADIUS_ROWS_SQL}) r
+WHERE regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_STRPTIME(date_text, '%Y-%m-%d') IS NOT NULL
+GROUP BY month
+"""
+
+
 def radius_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return ops.radius_count_sweep(_lines(spark, folder))
 

@@ -59,6 +59,17 @@ ORDER BY n DESC, word LIMIT 100
 """
 
 
+def word_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.word_length_histogram(_text(spark, folder))
+
+
+WORD_LENGTH_HISTOGRAM_SQL = f"""
+SELECT length(word)::INTEGER AS length, count(*)::BIGINT AS words, sum(n)::BIGINT AS tokens
+FROM (SELECT word, count(*) AS n FROM ({_TOKENS_SQL}) t GROUP BY word) w
+GROUP BY length(word)
+"""
+
+
 def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_document_frequency(_text(spark, folder))
 
