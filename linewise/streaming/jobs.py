@@ -34,7 +34,7 @@ from linewise.operators.incidents import radius_matches
 from linewise.operators.kml import radius_placemarks
 from linewise.operators.text import tokens
 from linewise.session import fresh_dir
-from linewise.sinks.files import exists, list_files, move
+from linewise.sinks.files import delete_dir, exists, list_files, move
 from linewise.sources import incidents as incident_source
 from linewise.sources import weather as weather_source
 from linewise.sources.incidents import LOCATION_FIELDS
@@ -181,6 +181,7 @@ def start_radius_kml(lines: DataFrame, out: str, available_now: bool = False) ->
          .write.mode("overwrite").text(staging))
         for part in list_files(staging, ".txt"):
             move(part, f"{out}/radius.kml")
+        delete_dir(staging)
     return [_start(marks, f"{out}/_checkpoints/kml", "radius_kml", sink=publish, available_now=available_now)]
 
 
