@@ -24,7 +24,6 @@ from linewise.sources.incidents import (
     ON_MALFORMED_DROP,
     ON_MALFORMED_FAIL,
     REASON_BAD_POINT,
-    REASON_SHORT_LOCATION,
     REASON_TOO_FEW_FIELDS,
     fail_on,
     incident_fields,
@@ -231,7 +230,7 @@ def distinct_locations_approx(lines: DataFrame, lg_config_k: int = 14) -> DataFr
 
 __all__ = [
     "CENTER", "OFFENSES", "OFFENSE_LABEL", "RADIUS_LABEL", "RADIUS_M", "RADIUS_OFFENSE",
-    "REASON_SHORT_LOCATION", "distinct_locations", "distinct_locations_approx", "grid_cells",
+    "distinct_locations", "distinct_locations_approx", "grid_cells",
     "hotspot_cells_top_k", "incident_grid_density", "incident_hour_profile", "offense_count",
     "offense_count_malformed", "offense_counts_by_category", "offense_counts_by_month",
     "offense_variants", "radius_candidates", "radius_count", "radius_count_by_month", "radius_count_by_offense",

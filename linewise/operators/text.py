@@ -100,10 +100,11 @@ def word_bigram_count(text_lines: DataFrame) -> DataFrame:
     text = with_text(text_lines)
     words = tokenize(F.col("text"))
     size = F.size(words)
+    # arrays_zip (code-generated, unlike a lambda) pairs each token with
+    # its successor.
     pairs = F.when(
         size >= 2,
-        F.zip_with(F.slice(words, 1, size - 1), F.slice(words, 2, size - 1),
-                   lambda a, b: F.struct(a.alias("word1"), b.alias("word2"))),
+        F.arrays_zip(F.slice(words, 1, size - 1).alias("word1"), F.slice(words, 2, size - 1).alias("word2")),
     )
     exploded = text.select(F.explode(pairs).alias("pair")).select("pair.word1", "pair.word2")
     return count_by_key(exploded, "word1", "word2")
