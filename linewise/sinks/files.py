@@ -22,6 +22,11 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
+def is_dir(path: str) -> bool:
+    filesystem, inner = resolve(path)
+    return filesystem.get_file_info(inner).type == pafs.FileType.Directory
+
+
 def refuse_existing(path: str) -> None:
     """Fail early, before any job runs, when an output location exists."""
     if exists(path):

@@ -34,24 +34,34 @@ from linewise.operators.incidents import radius_matches
 from linewise.operators.kml import radius_placemarks
 from linewise.operators.text import tokens
 from linewise.session import fresh_dir
-from linewise.sinks.files import delete_dir, exists, list_files, move
+from linewise.sinks.files import delete_dir, exists, is_dir, list_files, move
 from linewise.sources import incidents as incident_source
 from linewise.sources import weather as weather_source
 from linewise.sources.incidents import LOCATION_FIELDS
-from linewise.sources.tables import INCIDENT_LINES, TEXT_LINES, WEATHER_LINES, read_table
+from linewise.sources.tables import INCIDENT_LINES, TEXT_LINES, WEATHER_LINES, read_table, table_path
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one landed table from a landing folder.
+    """Stream the Parquet files of one landed table.
 
-    Files named ``<table>*.parquet`` are picked up as they appear, oldest
-    first; the schema is taken from the files already landed.
+    A table stored as a folder (``<folder>/<table>.parquet/part-*``) is
+    streamed as that folder; otherwise files named ``<table>*.parquet`` are
+    picked up from the landing folder as they appear, oldest first.  The
+    schema is taken from the files already landed.
     """
-    schema = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    table_folder = table_path(folder, table)
+    if is_dir(table_folder):
+        schema = spark.read.parquet(table_folder).schema
+        reader = spark.readStream.schema(schema)
+        source = table_folder
+    else:
+        pattern = f"{table}*.parquet"
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        source = folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _batch_writer(path: str):

@@ -7,6 +7,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from linewise.operators import incidents as incident_ops
 from linewise.operators import kml
@@ -109,3 +110,13 @@ def test_word_count_stream(spark, sf001, scratch):
     run(jobs.start_word_count(jobs.landed_stream(spark, landing, "text_lines", 1), out, available_now=True))
     got = jobs.read_latest(spark, f"{out}/counts", ["word"]).collect()
     assert_same_rows(got, text_ops.word_count(read_table(spark, sf001, "text_lines")).collect())
+
+
+def test_table_stored_as_folder_streams(spark, sf001, scratch):
+    # The table lands as a folder of part files, as Spark writes tables.
+    read_table(spark, sf001, "incident_lines").repartition(3).write.parquet(f"{scratch}/tables/incident_lines.parquet")
+    run(jobs.start_offense_hourly(jobs.landed_stream(spark, f"{scratch}/tables", "incident_lines", 1),
+                                  f"{scratch}/out", available_now=True))
+    hourly = jobs.read_latest(spark, f"{scratch}/out/hourly", ["window_start", "offense"])
+    assert hourly.agg(F.sum("n")).first()[0] == incident_ops.offense_counts_by_category(
+        read_table(spark, sf001, "incident_lines")).agg(F.sum("n")).first()[0]
