@@ -73,6 +73,9 @@ def run_weather(spark, args, job: str) -> None:
     elif job == "weather_dedupe":
         weather_source.weather_dedupe(lines).write.parquet(args.output)
         return
+    elif job == "weather_malformed_lines":
+        weather_source.weather_malformed(lines).write.parquet(args.output)
+        return
     _quarantine(weather_source.weather_malformed(lines), args)
 
 
@@ -101,13 +104,17 @@ def run_incidents(spark, args, job: str) -> None:
         _quarantine(incident_source.incident_malformed(lines), args)
     elif job == "incident_dedupe":
         incident_source.incident_dedupe(lines).write.parquet(args.output)
+    elif job == "incident_malformed_lines":
+        incident_source.incident_malformed(lines).write.parquet(args.output)
 
 
 RUNNERS: dict[str, Callable] = {
     **{name: run_text for name in ("word_count", "letter_count", "letter_ranking", "find_pattern")},
-    **{name: run_weather for name in ("max_temperature", "min_temperature", "weather_parse", "weather_dedupe")},
+    **{name: run_weather for name in ("max_temperature", "min_temperature", "weather_parse", "weather_dedupe",
+                                      "weather_malformed_lines")},
     **{name: run_incidents for name in ("offense_count", "radius_count", "radius_kml", "kml_sharded_export",
-                                        "kml_by_offense", "kml_by_place", "incident_parse", "incident_dedupe")},
+                                        "kml_by_offense", "kml_by_place", "incident_parse", "incident_dedupe",
+                                        "incident_malformed_lines")},
 }
 
 

@@ -96,3 +96,15 @@ def test_cli_radius_kml(spark, sf001, scratch):
     for path in files:
         with open(path, encoding="utf-8") as fh:
             ET.fromstring(fh.read())
+
+
+def test_cli_incident_jobs(spark, sf001, scratch):
+    from linewise.plans import incidents
+
+    cli.main(["offense_count", "--input", sf001, "--output", f"{scratch}/offense"])
+    label, n = read_lines(f"{scratch}/offense")[0].split("\t")
+    assert (label, int(n)) == tuple(incidents.offense_count(spark, sf001).first())
+    cli.main(["incident_malformed_lines", "--input", sf001, "--output", f"{scratch}/bad"])
+    assert spark.read.parquet(f"{scratch}/bad").count() == incidents.incident_malformed_lines(spark, sf001).count()
+    cli.main(["kml_by_offense", "--input", sf001, "--output", f"{scratch}/by_offense"])
+    assert len(glob.glob(f"{scratch}/by_offense/*.kml")) == incidents.kml_by_offense(spark, sf001).count()
