@@ -41,6 +41,21 @@ def sort_by_count(df: DataFrame, key: str, count: str = "n") -> DataFrame:
     return df.orderBy(F.desc(count), F.asc(key))
 
 
+# Sketches from this many groups of scan tasks are merged before the final
+# merge, so no single task receives one sketch per scan task.
+SKETCH_FANIN = 256
+
+
+def merge_bucket(fanin: int = SKETCH_FANIN) -> Column:
+    """Bucket of the producing task, for two-level merges of sketch buffers.
+
+    Grouping by it first makes each task ship one sketch (per key), merged
+    in up to ``fanin`` places; the final merge then sees at most ``fanin``
+    sketches per key instead of one from every task.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(fanin)).alias("merge_bucket")
+
+
 def labelled_total(df: DataFrame, label: str) -> DataFrame:
     """(label, n): all rows under one constant label.
 

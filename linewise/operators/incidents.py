@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linewise.functions.geo import grid_cell, planar_distance_m
 from linewise.functions.numbers import calendar_date, clock_hour
 from linewise.functions.strings import ascii_upper
-from linewise.operators.aggregates import count_by_key, labelled_total, ranked_top
+from linewise.operators.aggregates import count_by_key, labelled_total, merge_bucket, ranked_top
 from linewise.sources.incidents import (
     LOCATION_FIELDS,
     MIN_FIELDS,
@@ -220,12 +220,17 @@ def distinct_locations_approx(lines: DataFrame, lg_config_k: int = 14) -> DataFr
     pairs per offense among records with all nine fields.
 
     Each group keeps a HyperLogLog sketch (2^14 slots: about 0.8% relative
-    standard error, exact while a group is small), merged across tasks.  A
-    tab joins the pair: fields never hold one, so the key is unambiguous.
+    standard error, exact while a group is small).  Sketches are merged per
+    offense within buckets of tasks first and then per offense, so even an
+    offense present in every task reaches its final merge as a bounded
+    number of sketches.  A tab joins the pair: fields never hold one, so the
+    key is unambiguous.
     """
     rows = records(lines).where(F.col("n_fields") >= LOCATION_FIELDS)
-    sketch = F.hll_sketch_agg(F.concat_ws("\t", "lat", "lon"), lg_config_k)
-    return rows.groupBy("offense").agg(F.hll_sketch_estimate(sketch).cast("double").alias("locations"))
+    location = F.concat_ws("\t", "lat", "lon")
+    partial = rows.groupBy("offense", merge_bucket()).agg(F.hll_sketch_agg(location, lg_config_k).alias("sketch"))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
+    return partial.groupBy("offense").agg(merged.alias("locations"))
 
 
 __all__ = [

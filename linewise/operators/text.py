@@ -23,7 +23,7 @@ from linewise.functions.strings import (
     is_blank,
     tokenize,
 )
-from linewise.operators.aggregates import count_by_key, ranked_top
+from linewise.operators.aggregates import count_by_key, merge_bucket, ranked_top
 from linewise.sources.text import with_text
 
 DEFAULT_NEEDLE = "cool"
@@ -251,12 +251,14 @@ def distinct_words_approx(text_lines: DataFrame, lg_config_k: int = 16) -> DataF
 
     The sketch (2^16 slots, about 0.4% relative standard error, so a 2% error
     is five standard errors away) is a compact binary aggregation buffer:
-    each task ships one sketch and the union is insensitive to row order and
-    partitioning.  Small inputs stay in the sketch's exact list mode.
+    every task builds one, the sketches are merged in buckets of tasks and
+    the bucket sketches once more (unions do not depend on order or
+    partitioning).  Small inputs stay in the sketch's exact list mode.
     """
-    sketch = F.hll_sketch_agg("word", lg_config_k)
-    estimate = F.hll_sketch_estimate(sketch).cast("double")
-    return tokens(text_lines).agg(estimate.alias("distinct_words"))
+    words = tokens(text_lines)
+    buckets = words.groupBy(merge_bucket()).agg(F.hll_sketch_agg("word", lg_config_k).alias("sketch"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
+    return buckets.agg(estimate.alias("distinct_words"))
 
 
 def heavy_hitter_words(text_lines: DataFrame, threshold: float = 0.005,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.numbers import calendar_date
+from linewise.operators.aggregates import merge_bucket
 from linewise.sources.weather import (
     ON_MALFORMED_DROP,
     guard_malformed,
@@ -146,15 +147,25 @@ def station_trend_fit(lines: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
-def temperature_median_approx(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+# KLL sketch size parameter for the approximate median: the normalized
+# rank error is about 0.14% (99% confidence) at this size.
+MEDIAN_SKETCH_K = 2000
+
+
+def temperature_median_approx(lines: DataFrame, k: int = MEDIAN_SKETCH_K) -> DataFrame:
     """(year, median_temperature): approximate median valid reading per year.
 
-    The rank of the returned value is within n / accuracy of the true
-    median's rank (n readings in the year); the quantile summaries merge
-    across tasks, so no year's readings are gathered in one place.
+    Each task summarizes its readings per year in a KLL quantile sketch;
+    the sketches are merged per year within buckets of tasks and then per
+    year, and the median is read from the merged sketch.  The returned
+    value's rank is within about 0.14% of n (n readings in the year) of the
+    true median's rank; no year's readings are gathered in one place.
     """
-    return valid_readings(lines).groupBy("year").agg(
-        F.percentile_approx("temperature", 0.5, accuracy).alias("median_temperature"))
+    readings = valid_readings(lines).select("year", F.col("temperature").cast("bigint").alias("t"))
+    partial = readings.groupBy("year", merge_bucket()).agg(F.kll_sketch_agg_bigint("t", k).alias("sketch"))
+    merged = partial.groupBy("year").agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    median = F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5)).cast("int")
+    return merged.select("year", median.alias("median_temperature"))
 
 
 def temperature_anomalies(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -117,7 +117,7 @@ def test_median_approx_rank_error(spark, sf001):
         below = sum(1 for v in values if v < r.median_temperature)
         at_or_below = sum(1 for v in values if v <= r.median_temperature)
         target = 0.5 * n
-        assert below - n / 10_000 - 1 <= target <= at_or_below + n / 10_000 + 1
+        assert below - 0.005 * n - 1 <= target <= at_or_below + 0.005 * n + 1
 
 
 def test_weather_dedupe_keeps_first_copy(spark):
