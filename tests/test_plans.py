@@ -25,7 +25,7 @@ JVM_ONLY = [
     (text, "repeated_lines"), (text, "distinct_words_approx"),
     (weather, "max_temperature"), (weather, "station_gap_days"), (weather, "hot_station_share"),
     (incidents, "offense_count"), (incidents, "radius_count"), (incidents, "radius_kml"),
-    (incidents, "place_offense_counts"), (incidents, "nearest_place"),
+    (incidents, "place_offense_counts"),
 ]
 
 
