@@ -108,3 +108,22 @@ def test_cli_incident_jobs(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/bad").count() == incidents.incident_malformed_lines(spark, sf001).count()
     cli.main(["kml_by_offense", "--input", sf001, "--output", f"{scratch}/by_offense"])
     assert len(glob.glob(f"{scratch}/by_offense/*.kml")) == incidents.kml_by_offense(spark, sf001).count()
+
+
+def test_cli_raw_text_weather_and_incidents(spark, scratch):
+    from tests.test_weather import ROWS, weather_line
+
+    # Made-up raw export files with CRLF line ends.
+    os.makedirs(f"{scratch}/weather")
+    with open(f"{scratch}/weather/w.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(weather_line(*r) + "\r\n" for r in ROWS) + "short\r\n")
+    cli.main(["max_temperature", "--format", "text", "--input", f"{scratch}/weather", "--output", f"{scratch}/max"])
+    assert sorted(read_lines(f"{scratch}/max")) == ["1901\t317", "1902\t244", "1904\t-9999", "1905\t100"]
+    assert spark.read.parquet(f"{scratch}/max.malformed").first().reason == "short"
+    os.makedirs(f"{scratch}/incidents")
+    with open(f"{scratch}/incidents/i.tsv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("X\tY\tTIME\tADDRESS\tOFFENSE\tDATE\tTRACT\tLAT\tLON\r\n")
+        fh.write("1354326.897\t411447.7828\t10:00\tA\tAGGRAVATED ASSAULT\t2020-01-01\t1\t40.44\t-79.95\r\n")
+        fh.write("1\t2\t10:00\tA\tROBBERY\r\n")
+    cli.main(["radius_count", "--format", "text", "--input", f"{scratch}/incidents", "--output", f"{scratch}/r"])
+    assert read_lines(f"{scratch}/r") == ["Crimes within 350 meters of 3803 Forbes Avenue in Oakland\t1"]
