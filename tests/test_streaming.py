@@ -120,3 +120,15 @@ def test_table_stored_as_folder_streams(spark, sf001, scratch):
     hourly = jobs.read_latest(spark, f"{scratch}/out/hourly", ["window_start", "offense"])
     assert hourly.agg(F.sum("n")).first()[0] == incident_ops.offense_counts_by_category(
         read_table(spark, sf001, "incident_lines")).agg(F.sum("n")).first()[0]
+
+
+def test_streaming_command_line_resumes(spark, sf001, scratch):
+    from linewise.streaming.__main__ import main
+
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(sf001, "text_lines", landing, 2)
+    main(["word_count", "--landing", landing, "--out", out, "--once", "--max-files-per-trigger", "1"])
+    # A second start with nothing new landed adds nothing.
+    main(["word_count", "--landing", landing, "--out", out, "--once"])
+    got = jobs.read_latest(spark, f"{out}/counts", ["word"]).collect()
+    assert_same_rows(got, text_ops.word_count(read_table(spark, sf001, "text_lines")).collect())
