@@ -213,7 +213,9 @@ def test_kmeans_matches_numpy(spark, sf001):
         assert got[pid].center_y == pytest.approx(centres[k][1], rel=1e-9)
 
 
-def test_assault_clusters_match_union_find(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
+def test_assault_clusters_match_union_find(spark, data_dir, folder_name):
+    sf001 = f"{data_dir}/{folder_name}"
     pts = _points(spark, sf001, "AGGRAVATED ASSAULT")
     parent = list(range(len(pts)))
 
