@@ -246,7 +246,9 @@ def test_assault_clusters_match_union_find(spark, data_dir, folder_name):
         assert got[key][1] == pytest.approx(cx, rel=1e-9) and got[key][2] == pytest.approx(cy, rel=1e-9)
 
 
-def test_distinct_locations_approx_within_three_percent(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
+def test_distinct_locations_approx_within_three_percent(spark, data_dir, folder_name):
+    sf001 = f"{data_dir}/{folder_name}"
     lines = read_table(spark, sf001, "incident_lines")
     rows = source.records(lines).where("n_fields >= 9").select("offense", "lat", "lon").distinct()
     exact = {}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from linewise.operators import text as ops
@@ -116,9 +117,12 @@ def test_text_dedupe_keeps_first_landed_copy(spark):
     assert sorted(r.line_id for r in text_dedupe(df).collect()) == [2, 3]
 
 
-def test_distinct_words_approx_within_two_percent(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
+def test_distinct_words_approx_within_two_percent(spark, data_dir, folder_name):
     from linewise.plans import text as plans
 
+    sf001 = f"{data_dir}/{folder_name}"
+
     exact = plans.word_count(spark, sf001).count()
     estimate = plans.distinct_words_approx(spark, sf001).first().distinct_words
     assert abs(estimate - exact) <= 0.02 * exact
