@@ -187,7 +187,9 @@ def test_nearest_by_grid_equals_array_search(spark, sf001):
     assert a == b
 
 
-def test_kmeans_matches_numpy(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_kmeans_matches_numpy(spark, data_dir, folder_name):
+    sf001 = f"{data_dir}/{folder_name}"
     lines = read_table(spark, sf001, "incident_lines")
     places = sorted((r.place_id, r.x, r.y) for r in read_table(spark, sf001, "places").collect())
     pts = np.array([(x, y) for _, _, x, y in _points(spark, sf001)])

@@ -138,9 +138,12 @@ def test_distinct_words_approx_ignores_row_order(spark, sf001):
     assert abs(a - b.distinct_words) <= 0.02 * exact
 
 
-def test_heavy_hitters_bounds(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
+def test_heavy_hitters_bounds(spark, data_dir, folder_name):
     from linewise.sources.tables import read_table
 
+    sf001 = f"{data_dir}/{folder_name}"
+
     lines = read_table(spark, sf001, "text_lines").repartition(7)
     counts = as_dict(ops.word_count(lines))
     total = sum(counts.values())
