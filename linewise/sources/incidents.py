@@ -40,17 +40,20 @@ def field(n: int) -> Column:
 INCIDENT_POSITIONS = {"x": 1, "y": 2, "offense": 5, "lat": 8, "lon": 9}
 
 
-def scan_delimited(lines: DataFrame, positions: dict[str, int] | None = None, sep: str = "\t") -> DataFrame:
+def scan_delimited(lines: DataFrame, positions: dict[str, int] | None = None, sep: str = "\t",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Delimited lines as a table of text columns by field position.
 
-    One trailing CR and trailing empty fields are dropped first; every
-    separator splits (no quoting, no trimming); an absent field is NULL.
+    One trailing CR and trailing empty fields are dropped first (so an
+    empty line has no fields); every separator splits (no quoting, no
+    trimming); an absent field is NULL.  ``keep`` columns are passed through.
     """
     positions = positions or INCIDENT_POSITIONS
     quoted = "\\Q" + sep + "\\E"
     body = F.regexp_replace(F.col("line"), f"(?:{quoted})*\\r?\\z", "")
-    parts = F.split(body, quoted, -1)
-    return lines.select(*[F.get(parts, n - 1).alias(name) for name, n in positions.items()])
+    parts = F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, quoted, -1))
+    staged = lines.select(*keep, parts.alias("parts"))
+    return staged.select(*keep, *[F.get(F.col("parts"), n - 1).alias(name) for name, n in positions.items()])
 
 
 def filter_header(df: DataFrame, col: str = "x", marker: str = HEADER_MARKER) -> DataFrame:

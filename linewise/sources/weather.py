@@ -36,13 +36,14 @@ WEATHER_LAYOUT = {"year": (16, 4), "temperature": (88, 5), "quality": (93, 1)}
 
 
 def scan_fixed_width(lines: DataFrame, layout: dict[str, tuple[int, int]] | None = None,
-                     on_malformed: str = ON_MALFORMED_DROP) -> DataFrame:
+                     on_malformed: str = ON_MALFORMED_DROP, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fixed-width lines as a table: one text column per layout entry, with
     ``temperature`` decoded as a signed reading.
 
     A line is malformed when, after dropping a trailing CR, it is shorter
     than the layout or its temperature field is not a signed reading; such
-    lines are left out (``drop``) or stop the job (``fail``).
+    lines are left out (``drop``) or stop the job (``fail``).  ``keep``
+    columns are passed through.
     """
     layout = layout or WEATHER_LAYOUT
     body = drop_trailing_cr(F.col("line"))
@@ -54,7 +55,7 @@ def scan_fixed_width(lines: DataFrame, layout: dict[str, tuple[int, int]] | None
         well_formed = well_formed & is_signed_reading(columns["temperature"])
         columns["temperature"] = F.when(well_formed, columns["temperature"].try_cast("int"))
     decoded = computed_once(staged, {**columns, "well_formed": well_formed})
-    return guard_malformed(decoded, on_malformed).select(*layout)
+    return guard_malformed(decoded, on_malformed).select(*keep, *layout)
 
 
 def filter_missing(df: DataFrame, col: str = "temperature", missing: int = MISSING_TEMPERATURE) -> DataFrame:

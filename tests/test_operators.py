@@ -57,7 +57,8 @@ def test_scan_delimited_fields(spark):
     # Made-up export lines: trailing tabs and CR, a short line, a quote.
     df = spark.createDataFrame([("1\t2\t\"\t\tROBBERY\t\t\t40.1\t-79.9\t\t\r",), ("X",), ("",)], "line string")
     rows = [tuple(r) for r in incident_source.scan_delimited(df).collect()]
-    assert rows == [("1", "2", "ROBBERY", "40.1", "-79.9"), ("X", None, None, None, None), ("", None, None, None, None)]
+    assert rows == [("1", "2", "ROBBERY", "40.1", "-79.9"), ("X", None, None, None, None),
+                    (None, None, None, None, None)]
     commas = spark.createDataFrame([("a,b,,",)], "line string")
     assert [tuple(r) for r in incident_source.scan_delimited(commas, {"a": 1, "b": 2, "c": 3}, ",").collect()] == [
         ("a", "b", None)]

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from linewise.plans import incidents, text, weather
+from linewise.plans import blocks, incidents, text, weather
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
     (module, name.removesuffix("_SQL").lower())
-    for module in (text, weather, incidents)
+    for module in (text, weather, incidents, blocks)
     for name in sorted(vars(module))
     if name.endswith("_SQL") and not name.startswith("_")
 ]
