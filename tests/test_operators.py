@@ -105,3 +105,19 @@ def test_scan_lines_reads_any_line_end(spark, scratch):
         fh.write("﻿one\r\ntwo\rthree\n\nfour \xff".encode("utf-8").replace(b"\xc3\xbf", b"\xff"))
     got = [r.line for r in scan_lines(spark, path).collect()]
     assert got == ["one", "two", "three", "", "four �"]
+
+
+def test_sort_within_partitions(spark):
+    df = spark.createDataFrame([(w,) for w in ["d", "b", "a", "c", "e", "B"]], "word string").repartition(2)
+    parts = agg.sort_by_key(df, "word", total=False).rdd.glom().collect()
+    for part in parts:
+        words = [r.word for r in part]
+        assert words == sorted(words)
+    assert sorted(w for part in parts for w in (r.word for r in part)) == ["B", "a", "b", "c", "d", "e"]
+
+
+def test_scan_fixed_width_custom_layout(spark):
+    # Made-up fixed-width records: code in 1-3, name in 4-8.
+    df = spark.createDataFrame([("001alpha",), ("002beta \r",), ("03",)], "line string")
+    rows = [tuple(r) for r in weather_source.scan_fixed_width(df, {"code": (1, 3), "name": (4, 5)}).collect()]
+    assert rows == [("001", "alpha"), ("002", "beta ")]
