@@ -121,3 +121,13 @@ def test_scan_fixed_width_custom_layout(spark):
     df = spark.createDataFrame([("001alpha",), ("002beta \r",), ("03",)], "line string")
     rows = [tuple(r) for r in weather_source.scan_fixed_width(df, {"code": (1, 3), "name": (4, 5)}).collect()]
     assert rows == [("001", "alpha"), ("002", "beta ")]
+
+
+def test_spread_only_touches_under_partitioned_inputs(spark):
+    from linewise.sources.tables import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000, numPartitions=slots * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == slots
