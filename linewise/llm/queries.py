@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linewise.llm.exact import exact_groups
+from linewise.llm.passages import remove_repeated_passages
 from linewise.llm.simhash import simhash_components
+from linewise.llm.suffixes import remove_repeated_strings
 from linewise.sources.tables import read_table
 
 
@@ -17,3 +20,16 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and near-duplicate component."""
     return simhash_components(read_table(spark, folder, "documents"), shingle=3, radius=2)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 13-word passages of earlier ones."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"), size=13).select(
+        "doc_id", F.col("n_symbols").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings seen earlier."""
+    return remove_repeated_strings(read_table(spark, folder, "documents"), size=100).select(
+        "doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
