@@ -32,9 +32,10 @@ def _deal(places: np.ndarray, text: np.ndarray, buckets: list[list[np.ndarray]])
     """Append places to the buckets of their symbols, keeping their order."""
     symbols = text[places]
     order = np.argsort(symbols, kind="stable")
-    cuts = np.flatnonzero(np.diff(symbols[order])) + 1
-    for part in np.split(places[order], cuts) if len(places) else ():
-        buckets[text[part[0]]].append(part)
+    places, symbols = places[order], symbols[order]
+    cuts = [0, *(np.flatnonzero(symbols[1:] != symbols[:-1]) + 1).tolist(), len(places)]
+    for begin, end in zip(cuts, cuts[1:]) if len(places) else ():
+        buckets[symbols[begin]].append(places[begin:end])
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -53,16 +54,19 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
         places = part[part > 0] - 1
         return places[smaller[places] == kind]
 
+    def spread(bucket: list[np.ndarray], kind: bool, into: list[list[np.ndarray]]) -> None:
+        done = 0
+        while done < len(bucket):  # grows while it is read
+            bucket[done:] = [np.concatenate(bucket[done:])]
+            _deal(before(bucket[done], kind), text, into)
+            done += 1
+
     for bucket in range(size):
-        for part in large[bucket]:  # grows while it is read
-            _deal(before(part, False), text, large)
-        for part in given[bucket]:
-            _deal(before(part, False), text, large)
+        spread(large[bucket], False, large)
+        spread(given[bucket], False, large)
     for bucket in reversed(range(size)):
-        for part in small[bucket]:
-            _deal(before(part, True), text, small)
-        for part in reversed(large[bucket]):
-            _deal(before(part[::-1], True), text, small)
+        spread(small[bucket], True, small)
+        spread([part[::-1] for part in reversed(large[bucket])], True, small)
     small[text[-1]] = [np.array([len(text) - 1])]
     return np.concatenate([part for b in range(size) for part in (*large[b], *(x[::-1] for x in reversed(small[b])))])
 
@@ -149,14 +153,10 @@ def earlier_windows(segments: list[bytes], ids: np.ndarray, starts: np.ndarray,
     fits = place[order] + size <= lengths[owner[order]]
     order, group = order[fits], group[fits]
     holder = np.unique(ids, return_inverse=True)[1]
-    rank = np.empty(len(order), np.int64)
-    rank[np.lexsort((place[order] + starts[owner[order]], holder[owner[order]]))] = np.arange(len(order))
-    first = np.minimum.reduceat(rank, np.flatnonzero(np.diff(group, prepend=-1))) if len(order) else rank
-    at = np.cumsum(np.diff(group, prepend=-1) != 0) - 1
-    # Segments of one text overlap, so one place of it can occur twice.
-    spot = np.empty((len(order), 2), np.int64)
-    spot[rank] = np.stack((holder[owner[order]], place[order] + starts[owner[order]]), 1)
-    late = order[(spot[rank] != spot[first[at]]).any(axis=1)] if len(order) else order
+    spot = holder[owner[order]] << 40 | place[order] + starts[owner[order]]
+    begins = np.flatnonzero(np.diff(group, prepend=-1))
+    first = np.minimum.reduceat(spot, begins) if len(order) else spot
+    late = order[spot > np.repeat(first, np.diff(begins, append=len(order)))]
     late = np.sort(late)
     return np.split(place[late], np.searchsorted(owner[late], np.arange(1, len(segments))))
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.session import ensure_checkpoint_dir, fresh_dir
+from linewise.llm.steps import written
 
 #: Symbols hashed at a time; longer texts are read in overlapping pieces.
 PIECE = 1 << 22
@@ -162,26 +162,23 @@ def remove_repeats(docs: DataFrame, unit: Unit, later: Callable[[list[bytes], np
     Only the first holder of a segment is indexed; for all others every
     window of it is a repeat, so widely shared passages cost one row a task.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
                         F.xxhash64(text).alias("text_key"), text.cast("binary").alias("bytes"))
-    known = texts.select("id", "text_key", F.sha2("bytes", 256).alias("sha")).distinct().checkpoint()
+    known = texts.select("id", "text_key", F.sha2("bytes", 256).alias("sha")).distinct()
+    known = written(known, "texts")
     firsts = known.groupBy("sha").agg(F.min("id").alias("first"), F.first("text_key").alias("text_key"))
-    anchors = _anchors(texts, unit)
+    anchors = written(_anchors(texts, unit), "anchors")
     shared = anchors.groupBy("anchor").agg(F.sum("runs").alias("runs")).where("runs > 1")
     wanted = (anchors.join(shared.withColumnRenamed("runs", "all"), "anchor")
               .groupBy("text_key").agg(F.collect_set(F.expr(f"if(all <= {COMMON}, anchor, null)")).alias("rare"),
                                        F.collect_set(F.expr(f"if(all > {COMMON}, anchor, null)")).alias("common"))
               .join(firsts.select(F.col("first").alias("id"), "text_key"), "text_key"))
-    folder = fresh_dir(spark, "segments")
-    _segments(texts.join(wanted, ["id", "text_key"]), unit).write.parquet(folder)
-    segments = spark.read.parquet(folder)
+    segments = written(_segments(texts.join(written(wanted, "wanted"), ["id", "text_key"]), unit), "segments")
 
-    holders = (segments.groupBy("shard_key", "segment")
-               .agg(F.min(F.struct("id", "text_key", "starts")).alias("holder"))
-               .select("shard_key", "segment", "holder.*")).checkpoint()
+    holders = written(segments.groupBy("shard_key", "segment")
+                      .agg(F.min(F.struct("id", "text_key", "starts")).alias("holder"))
+                      .select("shard_key", "segment", "holder.*"), "holders")
     volume = holders.agg(F.sum(F.length("segment"))).first()[0] or 0
     shards = int(volume // shard_bytes) + 1
 
@@ -209,7 +206,8 @@ def remove_repeats(docs: DataFrame, unit: Unit, later: Callable[[list[bytes], np
     found = partial.unionByName(whole(repeats, F.col("starts")))
     if unit.within:
         found = found.unionByName(whole(holders.where("size(starts) > 1"), F.expr("slice(starts, 2, size(starts))")))
-    spans_of = found.groupBy("id", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans_of = written(found.groupBy("id", "text_key").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "spans")
     marks = (known.join(firsts.select("sha", "first"), "sha")
              .select("id", "text_key", (F.col("id") > F.col("first")).alias("copy"))
              .join(spans_of, ["id", "text_key"], "left"))
