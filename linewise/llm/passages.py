@@ -71,6 +71,8 @@ class FMIndex:
 def earlier_passages(segments: list[bytes], ids: np.ndarray, size: int) -> list[np.ndarray]:
     """For each segment, the starts of its ``size``-word windows that also
     occur in a segment with a smaller id."""
+    if not segments:
+        return []
     words = [s.split(b" ") for s in segments]
     lengths = np.array([len(w) for w in words], np.int64)
     known: dict[bytes, int] = {}

@@ -138,6 +138,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 def earlier_windows(segments: list[bytes], ids: np.ndarray, starts: np.ndarray, size: int) -> list[np.ndarray]:
     """For each segment, the starts of its ``size``-byte strings that also
     start at a smaller (id, place) in any of the segments."""
+    if not segments:
+        return []
     lengths = np.array([len(s) for s in segments], np.int64)
     offsets = np.cumsum(lengths + 1) - lengths - 1
     text = np.ones(int(lengths.sum()) + len(segments) + 1, np.int16)

@@ -183,6 +183,10 @@ def remove_repeats(docs: DataFrame, unit: Unit, later: Callable[[list[bytes], np
     shards = int(volume // shard_bytes) + 1
 
     def indexed(table: pa.Table) -> pa.Table:
+        # Equal windows have equal anchors, so a segment alone under its
+        # anchor shares no window with any other.
+        _, at, n = np.unique(table["shard_key"].to_numpy(), return_inverse=True, return_counts=True)
+        table = table.filter(pa.array(n[at] > 1))
         pieces, starts = table["segment"].to_pylist(), table["starts"].to_pylist()
         found = later(pieces, table["id"].to_numpy(), np.array([s[0] for s in starts], np.int64))
         rows = []
@@ -198,14 +202,14 @@ def remove_repeats(docs: DataFrame, unit: Unit, later: Callable[[list[bytes], np
     partial = (holders.groupBy(F.pmod(F.xxhash64("shard_key"), F.lit(shards)).alias("shard"))
                .applyInArrow(indexed, spans))
     length = F.size(F.split(F.col("segment").cast("string"), " ")) if unit.words else F.length("segment")
-    whole = lambda rows, starts: rows.select("id", "text_key", F.explode(starts).alias("start"), length.alias("n")).selectExpr(
-        "id", "text_key", "start", "start + n as end")
     place = ["shard_key", "id", "text_key", F.col("starts")[0].alias("at")]
-    repeats = (segments.select("*", F.col("starts")[0].alias("at"))
+    repeats = (segments.select(*place, "starts", length.alias("n"))
                .join(holders.select(*place), ["shard_key", "id", "text_key", "at"], "left_anti"))
-    found = partial.unionByName(whole(repeats, F.col("starts")))
     if unit.within:
-        found = found.unionByName(whole(holders.where("size(starts) > 1"), F.expr("slice(starts, 2, size(starts))")))
+        again = holders.where("size(starts) > 1").select(*place, F.expr("slice(starts, 2, size(starts))").alias("starts"), length.alias("n"))
+        repeats = repeats.unionByName(again)
+    found = partial.unionByName(repeats.select("id", "text_key", F.explode("starts").alias("start"), "n")
+                                .selectExpr("id", "text_key", "start", "start + n as end"))
     spans_of = written(found.groupBy("id", "text_key").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "spans")
     marks = (known.join(firsts.select("sha", "first"), "sha")
