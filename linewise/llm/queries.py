@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.exact import exact_groups
+from linewise.llm.packing import pack, token_pieces
 from linewise.llm.passages import remove_repeated_passages
+from linewise.llm.quality import held_out, train_quality, with_quality
 from linewise.llm.simhash import simhash_components
 from linewise.llm.suffixes import remove_repeated_strings
 from linewise.sources.tables import read_table
@@ -33,3 +37,20 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_strings(read_table(spark, folder, "documents"), size=100).select(
         "doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is never learnt from."""
+    docs, out = read_table(spark, folder, "documents"), held_out(F.col("doc_id"), folds=4)
+    model = train_quality(docs, read_table(spark, folder, "labels").where(~out))
+    return with_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the ids of every document lie in 2048-token training sequences.
+
+    ``tokenizers`` is the folder of vocabulary files, TOKENIZER_DIR by default.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(token_pieces(read_table(spark, folder, "documents"), vocabulary, 2048), 2048)
