@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,29 +19,70 @@ from linewise.llm.steps import written
 
 END_ID = 0
 #: Words whose ids a task remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
+#: Symbols that often close a word; none begins a contraction.
+SYMBOLS = ".,;:!?|%&$*#"
 
 
 class WordEncoder:
-    """Ids of whole texts for a tokenizer that drops white space.
+    """Ids of whole texts for a tokenizer that drops white space and case.
 
-    Such a tokenizer treats what stands between two spaces on its own, so
-    each distinct stretch is encoded once and remembered.  Ids are
-    little-endian unsigned 32-bit.
+    Such a tokenizer treats what stands between two spaces on its own, and
+    letters apart from symbols after them, so each distinct stretch is
+    encoded once and remembered.  Ids are little-endian unsigned 32-bit.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # The same merges for words of letters, with a line feed as word end:
+        # ids are in merge order, so they serve as ranks.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {bytes(byte[c] for c in token.removesuffix("</w>")) + b"\n" * token.endswith("</w>"): i
+                 for token, i in vocabulary.items() if not token.startswith("<|")}
+        self.letters = tiktoken.Encoding("letters", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        # Only A-Z are folded here; special tokens are matched before folding.
+        folded = [text if "<|" in text else text.encode().lower().decode() for text in texts]
+        split = [text.replace("\n", " ").split(" ") for text in folded]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word for word in set().union(*split) if word not in self.known}
+        ends = {}
+        for word in new:
+            stem = word.rstrip(SYMBOLS)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                ends[word] = stem, word[len(stem):]
+        single = [word for word in new.difference(ends).union(*ends.values()) if word not in self.known]
+        letters = [w for w in single if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
+        for part in (letters[i:i + 2000] for i in range(0, len(letters), 2000)):
+            self.known.update(zip(part, self._encode_letters(part)))
+        self.known.update((word, self._encode(word)) for word in single if word not in self.known)
+        for word, (stem, end) in ends.items():
+            self.known[word] = self.known[stem] + self.known[end]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone, each up to the first id that closes one."""
+        ids = np.array(self.letters.encode_ordinary("\n".join([*words, ""])), "<u4")
+        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker, so that its tasks share what is remembered."""
+    return WordEncoder(path)
+
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every document.
@@ -51,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-        encoder, step = WordEncoder(tokenizer), 4 * capacity
+        encoder, step = word_encoder(tokenizer), 4 * capacity
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 rows = []
