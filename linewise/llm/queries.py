@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.llm.bpe import encode, with_decoded
 from linewise.llm.exact import exact_groups
 from linewise.llm.packing import pack, token_pieces
 from linewise.llm.passages import remove_repeated_passages
@@ -54,3 +55,15 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     """
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(token_pieces(read_table(spark, folder, "documents"), vocabulary, 2048), 2048)
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Ids of every document and the text decoded from them, as digests.
+
+    ``tokenizers`` is the folder of vocabulary files, TOKENIZER_DIR by default.
+    """
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return with_decoded(encode(read_table(spark, folder, "documents"), ranks), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
