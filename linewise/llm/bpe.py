@@ -36,7 +36,7 @@ def _merges(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("word", pat_str=r"(?s).+", mergeable_ranks=read_ranks(path), special_tokens={})
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, documents: int = 1000, size: int = 1 << 22) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, documents: int = 20_000, size: int = 1 << 25) -> DataFrame:
     """(doc_id, ids): the ids of every text, as an array of int.
 
     ``ranks`` is the path of the rank file on every machine.  Each match of
