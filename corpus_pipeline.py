@@ -37,17 +37,15 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(heads, docs["doc_id"].eqNullSafe(heads["_head"]), "left_semi")
 
 
-@F.pandas_udf("string")
-def _whole_characters(texts):  # a pandas Series of bytes
-    """Text without the halves of characters that a cut between bytes leaves."""
-    return texts.map(lambda text: text.decode(errors="ignore"))
-
-
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strings of 100 bytes or more that also stand earlier are cut out;
     n_chars, where there is one, follows the text."""
+    @F.pandas_udf("string")
+    def whole_characters(texts):  # without the halves that a cut between bytes leaves
+        return texts.map(lambda text: text.decode(errors="ignore"))
+
     left = remove_repeated_strings(docs, size=100).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), _whole_characters("kept").alias("_kept"))
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), whole_characters("kept").alias("_kept"))
     keyed = docs.withColumn("_own", F.xxhash64(F.coalesce("text", F.lit(""))))
     joined = keyed.join(left, keyed["doc_id"].eqNullSafe(left["_id"]) & (keyed["_own"] == left["_key"]))
     new = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast(dict(docs.dtypes).get("n_chars", "long"))}
