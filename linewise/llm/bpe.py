@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.steps import written
+from linewise.llm.word_blocks import PLACES, documents_of, word_blocks
 
 #: How published byte-level vocabularies of this kind split text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,40 +36,14 @@ def _merges(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("word", pat_str=r"(?s).+", mergeable_ranks=read_ranks(path), special_tokens={})
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, documents: int = 20_000, size: int = 1 << 25) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
     """(doc_id, ids): the ids of every text, as an array of int.
 
     ``ranks`` is the path of the rank file on every machine.  Each match of
     ``pattern`` is encoded separately and no text is a special token.  Null
-    and empty texts have no ids.  A block holds at most ``documents`` texts
-    and about ``size`` characters.
+    and empty texts have no ids.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, number = regex.compile(pattern).findall, TaskContext.get().partitionId() << 32
-        words, ids, places, held = {}, [], [], 0
-
-        def packed() -> pa.RecordBatch:
-            planes = np.concatenate([np.zeros(0, "<u4"), *places]).view(np.uint8).reshape(-1, 4).T.tobytes()
-            row = {"block": number, "doc_ids": ids, "lengths": list(map(len, places)), "bytes": len(planes),
-                   "places": pa.compress(planes, "zstd", asbytes=True), "words": list(words)}
-            return pa.RecordBatch.from_pylist([row], schema=blocks)
-
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                places.append(np.array([words.setdefault(w, len(words)) for w in split(text)], "<u4"))
-                ids.append(doc)
-                held += len(text)
-                if len(ids) == documents or held > size:
-                    yield packed()
-                    number, words, ids, places, held = number + 1, {}, [], [], 0
-        if ids:
-            yield packed()
-
-    blocks = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                        ("bytes", pa.int64()), ("places", pa.binary()), ("words", pa.list_(pa.string()))])
-    table = written(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(
-        cut, "block long, doc_ids array<long>, lengths array<long>, bytes long, places binary, words array<string>"), "blocks")
+    table = word_blocks(docs, lambda: regex.compile(pattern).findall)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = _merges(ranks).encode_ordinary
@@ -90,23 +64,18 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, documents: int =
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                doc_ids, lengths, size, places, found = (c[i] for c in batch.columns)
-                found = found.values
-                order = np.argsort(found.field("place").to_numpy()) if found is not None else []
-                word = np.array(found.field("ids").to_pylist(), object)[order].tolist() if found is not None else []
-                planes = np.frombuffer(pa.decompress(places.as_py(), size.as_py(), "zstd", asbytes=True), np.uint8)
-                at = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().tolist()
-                begin, docs_of, rows = 0, doc_ids.as_py(), []
-                for length in lengths.as_py():
-                    rows.append(np.frombuffer(b"".join([word[p] for p in at[begin:begin + length]]), "<i4"))
-                    begin += length
-                offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+                row, found = {name: batch.column(name)[i].as_py() for name in PLACES}, batch.column("found")[i].values
+                word = np.zeros(0, object)
+                if found is not None:
+                    word = np.array(found.field("ids").to_pylist(), object)[np.argsort(found.field("place").to_numpy())]
+                names, ids = zip(*((doc, np.frombuffer(b"".join(word[at].tolist()), "<i4")) for doc, at in documents_of(row)))
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs_of, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))],
+                    [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
                     ["doc_id", "ids"])
 
     return (table.drop("words").join(back, "block", "left")
-            .select("doc_ids", "lengths", "bytes", "places", "found").mapInArrow(joined, "doc_id long, ids array<int>"))
+            .select(*PLACES, "found").mapInArrow(joined, "doc_id long, ids array<int>"))
 
 
 def with_decoded(encodings: DataFrame, ranks: str, name: str = "decoded") -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from linewise.llm.bpe import encode, with_decoded
 from linewise.llm.exact import exact_groups
+from linewise.llm.language_model import document_likelihoods
+from linewise.llm.neighbours import embedding_components
 from linewise.llm.packing import pack, token_pieces
 from linewise.llm.passages import remove_repeated_passages
 from linewise.llm.quality import held_out, train_quality, with_quality
@@ -67,3 +69,13 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by word counts and by the recurrent model."""
+    return document_likelihoods(read_table(spark, folder, "documents"), folds=7, fold=2)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its links of cosine 0.9 or more and its component."""
+    return embedding_components(read_table(spark, folder, "embeddings"), cosine=0.9)

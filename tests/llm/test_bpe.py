@@ -15,7 +15,7 @@ def test_ids_equal_the_library_and_round_trip(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     odd = [(-1, None), (-2, ""), (-3, "  a  b\t\n\n it's 'LL x\x1c\x1dy\x85z   ''s 12³ é́ <|endoftext|> \x00 🙂"), (-4, "a" * 5000), (None, "no id")]
     docs = docs.unionByName(spark.createDataFrame(odd, docs.schema)).repartition(5)
-    rows = with_decoded(encode(docs, RANKS, documents=150), RANKS).collect()
+    rows = with_decoded(encode(docs, RANKS), RANKS).collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     library = tiktoken.Encoding("whole", pat_str=PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={})
     assert len(rows) == len(texts)
