@@ -40,12 +40,29 @@ class SmallWorld:
         self._insert(0, size)
         while size < len(vectors):
             if size >= TOP * LAYER ** len(self.layers):
-                self.layers.append(self.links[:size].copy())
+                self.layers.append(self._reachable(self.links[:size]))
             end = min(len(vectors), size + min(1024, size // 2))
             self._insert(size, end)
             size = end
+        self.links = self._reachable(self.links)
         self.layers.append(self.links)
 
+    @staticmethod
+    def _reachable(links: np.ndarray) -> np.ndarray:
+        """``links`` with one more column, which leads to vectors that nothing
+        links to: each hangs on a neighbour, or on the last one hung there."""
+        lost = np.ones(len(links), bool)
+        lost[:TOP] = False
+        lost[links[links >= 0]] = False
+        more = np.full(len(links), -1, np.int32)
+        for vector in np.flatnonzero(lost):
+            near = links[vector][links[vector] >= 0]
+            at = next((n for n in near.tolist() if not lost[n]), 0)
+            while more[at] >= 0:
+                at = more[at]
+            more[at] = vector
+        return np.concatenate((links, more[:, None]), 1)
+
     def _choose(self, own: np.ndarray, near: np.ndarray, sims: np.ndarray) -> np.ndarray:
         """The links to keep: neighbours nearer to the vector than to those
         kept before them, then the nearest others."""
@@ -164,7 +181,8 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
 
     Every vector searches the graph of every shard.  The links of ``audit``
     vectors, picked by a hash, are first counted by brute force, and beams
-    are doubled until the search finds a share ``recall`` of them.
+    are doubled until the search finds a share ``recall`` of them, or until
+    doubling finds no more.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     good = F.expr("embedding is not null and forall(embedding, v -> v is not null and v = v and abs(v) < double('inf')) and exists(embedding, v -> v != 0)")
@@ -176,7 +194,7 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
         order = np.random.default_rng(0).permutation(table.num_rows)
         x = np.array(table["embedding"].to_pylist(), np.float32)[order]
         graph = SmallWorld(x)
-        return pa.table({"shard": table["shard"][:1].cast(pa.int32()), "degree": pa.array([graph.degree], pa.int32()), "vectors": [x.tobytes()],
+        return pa.table({"shard": table["shard"][:1].cast(pa.int32()), "degree": pa.array([graph.links.shape[1]], pa.int32()), "vectors": [x.tobytes()],
                          "ids": [table["id"].to_numpy()[order].tobytes()], "copies": [table["copies"].to_numpy()[order].tobytes()],
                          "layers": [[layer.tobytes() for layer in graph.layers]]})
 
@@ -223,8 +241,9 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
 
         true = distinct.select("embedding", "copies").mapInArrow(counted, "n long").agg(F.sum("n")).first()[0]
         audited = vectors.sparkSession.createDataFrame(picked).repartition(4)
-        while searched(audited, beam).agg(F.sum("n")).first()[0] < recall * true and beam < shard_size:
-            beam *= 2
+        last, found = 0, searched(audited, beam).agg(F.sum("n")).first()[0]
+        while last < found < recall * true:
+            last, found, beam = found, searched(audited, 2 * beam).agg(F.sum("n")).first()[0], 2 * beam
     links = written(searched(distinct.repartition("id"), beam), "links")
     labels = component_labels(distinct.select("id", F.col("id").alias("label")), links.where("src != dst").select("src", "dst"))
     totals = links.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("n"))
