@@ -6,7 +6,8 @@
 
 ``--input`` is a folder of landed Parquet tables (``text_lines.parquet``
 and so on, the default) or, with ``--format text``, raw text files (a file,
-folder or glob).  Output locations must not exist.  Jobs that can meet
+folder or glob).  Jobs that look for redelivered lines by landing time need
+landed tables.  Output locations must not exist.  Jobs that can meet
 malformed lines write them to ``--quarantine`` (default: the output path
 with ``.malformed`` appended) unless ``--on-malformed fail`` makes the job
 stop at the first one.
@@ -28,7 +29,7 @@ from linewise.sinks.text import write_key_value, write_keys, write_ordered_lines
 from linewise.sources import incidents as incident_source
 from linewise.sources import weather as weather_source
 from linewise.sources.tables import INCIDENT_LINES, PLACES, TEXT_LINES, WEATHER_LINES, read_table
-from linewise.sources.text import scan_lines
+from linewise.sources.text import scan_lines, text_dedupe, text_scan_lines
 
 
 def _load(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
@@ -38,7 +39,8 @@ def _load(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFram
     if table == WEATHER_LINES:
         return lines.withColumn("line_id", F.monotonically_increasing_id())
     if table == INCIDENT_LINES:
-        return lines.withColumn("line_no", F.lit(None).cast("int"))
+        # Not the place in the file, but every line has its own number.
+        return lines.withColumn("line_no", F.monotonically_increasing_id())
     return lines
 
 
@@ -59,6 +61,12 @@ def run_text(spark, args, job: str) -> None:
         write_ordered_lines(text.letter_ranking(lines), ["rank", "letter", "n"], ["rank"], args.output)
     elif job == "find_pattern":
         write_keys(text.find_pattern(lines, args.needle), "word", args.output)
+    elif job == "text_dedupe":
+        refuse_existing(args.output)
+        text_dedupe(lines).write.parquet(args.output)
+    elif job == "text_scan_lines":
+        refuse_existing(args.output)
+        (lines if args.format == "text" else text_scan_lines(lines)).write.parquet(args.output)
 
 
 def run_weather(spark, args, job: str) -> None:
@@ -69,7 +77,7 @@ def run_weather(spark, args, job: str) -> None:
     elif job == "min_temperature":
         write_key_value(weather.min_temperature(lines, args.on_malformed), "year", "min_temperature", args.output)
     elif job == "weather_parse":
-        weather_source.weather_parse(lines).write.parquet(args.output)
+        weather_source.weather_parse(lines, args.on_malformed).write.parquet(args.output)
     elif job == "weather_dedupe":
         weather_source.weather_dedupe(lines).write.parquet(args.output)
         return
@@ -109,7 +117,8 @@ def run_incidents(spark, args, job: str) -> None:
 
 
 RUNNERS: dict[str, Callable] = {
-    **{name: run_text for name in ("word_count", "letter_count", "letter_ranking", "find_pattern")},
+    **{name: run_text for name in ("word_count", "letter_count", "letter_ranking", "find_pattern", "text_dedupe",
+                                    "text_scan_lines")},
     **{name: run_weather for name in ("max_temperature", "min_temperature", "weather_parse", "weather_dedupe",
                                       "weather_malformed_lines")},
     **{name: run_incidents for name in ("offense_count", "radius_count", "radius_kml", "kml_sharded_export",
@@ -117,6 +126,9 @@ RUNNERS: dict[str, Callable] = {
                                         "incident_malformed_lines")},
 }
 
+# Jobs that compare landing times, which raw files do not have.
+NEED_LANDING = ("text_dedupe", "weather_dedupe")
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linewise", description=__doc__,
@@ -131,6 +143,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--shards", type=int, default=kml.DEFAULT_SHARDS)
     parser.add_argument("--places")
     args = parser.parse_args(argv)
+    if args.format == "text" and args.job in NEED_LANDING:
+        parser.error(f"{args.job} compares landing times and needs landed tables (--format parquet)")
     spark = build_session(f"linewise-{args.job}")
     RUNNERS[args.job](spark, args, args.job)
     return 0

@@ -63,6 +63,6 @@ def is_blank(text: Column) -> Column:
 
 
 def physical_lines(text: Column) -> Column:
-    """Split a stored line at carriage returns after dropping one trailing CR,
-    as a line reader that treats CR, LF and CRLF as line ends would."""
-    return F.split(drop_trailing_cr(text), "\r", -1)
+    """Split a stored line at CRLF, lone CR and LF; a line end at the very end
+    closes the last piece and adds no empty one."""
+    return F.split(F.regexp_replace(text, r"(?:\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewise.session import ensure_checkpoint_dir
+
 
 def count_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     """(keys..., n): rows per key; partial counts are combined before the
@@ -36,6 +38,23 @@ def sort_by_key(df: DataFrame, key: str, total: bool = True) -> DataFrame:
     return df.orderBy(key) if total else df.sortWithinPartitions(key)
 
 
+def with_positions(df: DataFrame, key: str) -> DataFrame:
+    """(position, ...): rows with their 1-based place in the order of a key.
+
+    The rows are range-partitioned and sorted once; a row's place is its
+    place in its range plus the sizes of the ranges before it, so only one
+    number per range meets in a single task.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = df.orderBy(key).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
+    before = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    return (numbered.withColumn("_part", part).join(F.broadcast(before), "_part")
+            .select((F.col("_before") + place + 1).alias("position"), *df.columns))
+
+
 def sort_by_count(df: DataFrame, key: str, count: str = "n") -> DataFrame:
     """Rows ordered by count, largest first, ties by key."""
     return df.orderBy(F.desc(count), F.asc(key))

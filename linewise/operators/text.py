@@ -24,6 +24,7 @@ from linewise.functions.strings import (
     tokenize,
 )
 from linewise.operators.aggregates import count_by_key, merge_bucket, ranked_top
+from linewise.sources.staging import computed_once
 from linewise.sources.text import with_text
 
 DEFAULT_NEEDLE = "cool"
@@ -96,18 +97,17 @@ def word_document_frequency(text_lines: DataFrame) -> DataFrame:
 
 
 def word_bigram_count(text_lines: DataFrame) -> DataFrame:
-    """(word1, word2, n): adjacent token pairs within a line."""
-    text = with_text(text_lines)
-    words = tokenize(F.col("text"))
-    size = F.size(words)
+    """(first, second, n): adjacent token pairs within a line."""
+    text = computed_once(with_text(text_lines).select("text"), {"words": tokenize(F.col("text"))})
+    words, size = F.col("words"), F.size("words")
     # arrays_zip (code-generated, unlike a lambda) pairs each token with
     # its successor.
     pairs = F.when(
         size >= 2,
-        F.arrays_zip(F.slice(words, 1, size - 1).alias("word1"), F.slice(words, 2, size - 1).alias("word2")),
+        F.arrays_zip(F.slice(words, 1, size - 1).alias("first"), F.slice(words, 2, size - 1).alias("second")),
     )
-    exploded = text.select(F.explode(pairs).alias("pair")).select("pair.word1", "pair.word2")
-    return count_by_key(exploded, "word1", "word2")
+    exploded = text.select(F.explode(pairs).alias("pair")).select("pair.first", "pair.second")
+    return count_by_key(exploded, "first", "second")
 
 
 def _letters_only(text: Column) -> Column:
@@ -146,8 +146,11 @@ def letter_ranking(text_lines: DataFrame) -> DataFrame:
 
 
 def matching_tokens(text_lines: DataFrame, needle: str, *keep: str) -> DataFrame:
-    """Tokens containing the needle literally after ASCII case folding."""
-    words = tokens(text_lines, *keep)
+    """Tokens containing the needle literally after ASCII case folding.
+
+    A token is part of its line, so lines without the needle are left out
+    before any is tokenized."""
+    words = tokens(text_lines.where(contains_ascii_folded(F.col("line"), needle)), *keep)
     return words.where(contains_ascii_folded(F.col("word"), needle))
 
 
@@ -167,11 +170,11 @@ def find_pattern_lines(text_lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> D
     """(line_id, source_file, line_no, matches) for stored rows holding at
     least one matching token.  Counting runs inside each row with a
     higher-order filter over its token array, so there is no shuffle."""
-    text = with_text(text_lines)
+    text = with_text(text_lines.where(contains_ascii_folded(F.col("line"), needle)))
     folded_needle = needle.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
     hits = F.filter(tokenize(F.col("text")), lambda w: ascii_lower(w).contains(folded_needle))
-    counted = text.select("line_id", "source_file", "line_no", F.size(hits).cast("int").alias("matches"))
-    return counted.where(F.col("matches") > 0)
+    counted = computed_once(text.select("line_id", "source_file", "line_no", "text"), {"matches": F.size(hits).cast("int")})
+    return counted.where(F.col("matches") > 0).select("line_id", "source_file", "line_no", "matches")
 
 
 # Past this many search terms the terms are not broadcast; the exact gram

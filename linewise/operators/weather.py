@@ -17,7 +17,6 @@ from linewise.functions.numbers import calendar_date
 from linewise.operators.aggregates import merge_bucket
 from linewise.sources.weather import (
     ON_MALFORMED_DROP,
-    guard_malformed,
     valid_readings,
     weather_fields,
 )
@@ -102,22 +101,24 @@ def hot_station_share(lines: DataFrame) -> DataFrame:
     )
 
 
-def yearly_mean_temperature(lines: DataFrame) -> DataFrame:
-    """(station, year, mean_temperature, readings): mean valid reading per
-    station and year, counting each distinct observation line once.
+def distinct_observations(lines: DataFrame, *keep: str) -> DataFrame:
+    """(line_id, *keep): valid readings with identical line texts (after
+    dropping a trailing CR) as one, under the smallest line_id.
 
-    Identical line texts (after dropping a trailing CR) are collapsed by a
-    distinct keyed by the text itself, whose partial step already removes
-    copies that meet in one map task; the mean is then a second, small
-    aggregation.
+    Texts are compared by their SHA-256, since some lines are thousands of
+    characters long; the partial step removes copies that meet in one task.
+    ``keep`` names decoded columns, which are functions of the text.
     """
-    valid = valid_readings(lines)
-    # Station, year and temperature are functions of the text, so this is a
-    # distinct on the text (a hash aggregation with no buffers).
-    distinct_lines = valid.select("body", "station", "year", "temperature").distinct()
-    return distinct_lines.groupBy("station", "year").agg(
+    valid = valid_readings(lines).withColumn("digest", F.unhex(F.sha2("body", 256)))
+    return valid.groupBy("digest", *keep).agg(F.min("line_id").alias("line_id")).select("line_id", *keep)
+
+
+def yearly_mean_temperature(lines: DataFrame) -> DataFrame:
+    """(station, year, observations, mean_temperature): mean valid reading per
+    station and year, counting each distinct observation line once."""
+    return distinct_observations(lines, "station", "year", "temperature").groupBy("station", "year").agg(
+        F.count("*").alias("observations"),
         F.avg("temperature").cast("double").alias("mean_temperature"),
-        F.count("*").alias("readings"),
     )
 
 
@@ -153,7 +154,8 @@ MEDIAN_SKETCH_K = 2000
 
 
 def temperature_median_approx(lines: DataFrame, k: int = MEDIAN_SKETCH_K) -> DataFrame:
-    """(year, median_temperature): approximate median valid reading per year.
+    """(year, median_temperature, readings): approximate median valid reading
+    per year, and the exact number of its readings.
 
     Each task summarizes its readings per year in a KLL quantile sketch;
     the sketches are merged per year within buckets of tasks and then per
@@ -162,32 +164,32 @@ def temperature_median_approx(lines: DataFrame, k: int = MEDIAN_SKETCH_K) -> Dat
     true median's rank; no year's readings are gathered in one place.
     """
     readings = valid_readings(lines).select("year", F.col("temperature").cast("bigint").alias("t"))
-    partial = readings.groupBy("year", merge_bucket()).agg(F.kll_sketch_agg_bigint("t", k).alias("sketch"))
-    merged = partial.groupBy("year").agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    partial = readings.groupBy("year", merge_bucket()).agg(
+        F.kll_sketch_agg_bigint("t", k).alias("sketch"), F.count("*").alias("readings"))
+    merged = partial.groupBy("year").agg(
+        F.kll_merge_agg_bigint("sketch").alias("sketch"), F.sum("readings").alias("readings"))
     median = F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5)).cast("int")
-    return merged.select("year", median.alias("median_temperature"))
+    return merged.select("year", median.alias("median_temperature"), "readings")
 
 
 def temperature_anomalies(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Valid readings more than ``sigmas`` population standard deviations from
     their station's mean for the same calendar month.
 
-    Columns: line_id, station, year, month, temperature, mean_temperature,
-    stddev_temperature.  The per (station, month) statistics are a small
+    Columns: line_id, station, month, temperature, z (deviations from the
+    mean).  Identical line texts are one observation.  The per (station, month) statistics are a small
     aggregate joined back to the readings; AQE measures it and broadcasts it
     when it is small, otherwise splits the hot station's partitions.
     """
-    readings = valid_readings(lines).select("line_id", "station", "year", "month", "temperature")
+    readings = distinct_observations(lines, "station", "month", "temperature")
     stats = readings.groupBy("station", "month").agg(
-        F.avg("temperature").alias("mean_temperature"),
-        F.stddev_pop("temperature").alias("stddev_temperature"),
+        F.avg("temperature").alias("mean"),
+        F.stddev_pop("temperature").alias("deviation"),
     )
     joined = readings.join(stats, ["station", "month"])
-    deviation = F.abs(F.col("temperature") - F.col("mean_temperature"))
-    flagged = joined.where((F.col("stddev_temperature") > 0)
-                           & (deviation > F.lit(sigmas) * F.col("stddev_temperature")))
-    return flagged.select("line_id", "station", "year", "month", "temperature",
-                          "mean_temperature", "stddev_temperature")
+    off = F.col("temperature") - F.col("mean")
+    flagged = joined.where((F.col("deviation") > 0) & (F.abs(off) > F.lit(sigmas) * F.col("deviation")))
+    return flagged.select("line_id", "station", "month", "temperature", (off / F.col("deviation")).alias("z"))
 
 
 def record_high_years(lines: DataFrame) -> DataFrame:
@@ -234,8 +236,3 @@ def station_gap_days(lines: DataFrame) -> DataFrame:
         F.coalesce(-F.col("best.neg_gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
         F.col("best.start").alias("gap_start"),
     )
-
-
-def fail_or_drop(lines: DataFrame, on_malformed: str) -> DataFrame:
-    """Decoded lines after the bad-line policy (for callers composing jobs)."""
-    return guard_malformed(weather_fields(lines), on_malformed)

@@ -17,25 +17,26 @@ from linewise.functions.kml import coordinate_string as coordinates_of
 from linewise.operators import incidents as incident_ops
 from linewise.operators import kml
 from linewise.operators import text as text_ops
+from linewise.operators.aggregates import with_positions
 from linewise.plans.incidents import _CENTRE_DISTANCE, _ESCAPE, _FIELDS_SQL, _LOCATED_SQL, _PLACEMARK_SQL
 from linewise.plans.incidents import _RADIUS_ROWS_SQL, _RECORDS_SQL
 from linewise.plans.text import _FOLD, _TOKENS_SQL
 from linewise.plans.weather import _DECODED_SQL
 from linewise.sources import incidents as incident_source
 from linewise.sources import weather as weather_source
-from linewise.sources.tables import INCIDENT_LINES, TEXT_LINES, WEATHER_LINES, read_table, spread
+from linewise.sources.tables import INCIDENT_LINES, TEXT_LINES, WEATHER_LINES, read_table
 
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, TEXT_LINES))
+    return read_table(spark, folder, TEXT_LINES)
 
 
 def _weather(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, WEATHER_LINES))
+    return read_table(spark, folder, WEATHER_LINES)
 
 
 def _incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, INCIDENT_LINES))
+    return read_table(spark, folder, INCIDENT_LINES)
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +56,37 @@ FILTER_CONTAINS_SQL = (f"SELECT line_id, word FROM ({_TOKENS_SQL}) t "
                        f"WHERE contains({_FOLD.format('word')}, {_FOLD.format(repr(text_ops.DEFAULT_NEEDLE))})")
 
 
+def explode_chars(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_id, ch): one row per character of every stored text line."""
+    return text_ops.explode_chars(_text(spark, folder), "line", "line_id")
+
+
+EXPLODE_CHARS_SQL = """
+SELECT line_id, ch FROM (
+  SELECT line_id, unnest(regexp_extract_all(line, '(?s).')) AS ch FROM text_lines WHERE line IS NOT NULL)
+WHERE ch NOT IN (' ', chr(10))
+"""
+
+
+def filter_ascii_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_id, ch): the ASCII letters among the characters of all lines."""
+    return text_ops.filter_ascii_letters(explode_chars(spark, folder))
+
+
+FILTER_ASCII_LETTERS_SQL = f"SELECT line_id, ch FROM ({EXPLODE_CHARS_SQL}) c WHERE regexp_full_match(ch, '[a-zA-Z]')"
+
+
+def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """(position, word, n): the word counts in key order."""
+    return with_positions(text_ops.word_count(_text(spark, folder)), "word")
+
+
+SORT_BY_KEY_SQL = f"""
+SELECT row_number() OVER (ORDER BY encode(word))::BIGINT AS position, word, count(*)::BIGINT AS n
+FROM ({_TOKENS_SQL}) t GROUP BY word
+"""
+
+
 def scan_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, year, temperature, quality) of every well-formed weather line."""
     return weather_source.scan_fixed_width(_weather(spark, folder), keep=("line_id",))

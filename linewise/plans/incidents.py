@@ -13,11 +13,11 @@ from linewise.operators import incidents as ops
 from linewise.operators import kml
 from linewise.operators import spatial
 from linewise.sources import incidents as source
-from linewise.sources.tables import INCIDENT_LINES, PLACES, read_table, spread
+from linewise.sources.tables import INCIDENT_LINES, PLACES, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, INCIDENT_LINES))
+    return read_table(spark, folder, INCIDENT_LINES)
 
 
 def _places(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linewise.operators import text as ops
-from linewise.sources.tables import SEARCH_TERMS, TEXT_LINES, read_table, spread
+from linewise.sources.tables import SEARCH_TERMS, TEXT_LINES, read_table
 from linewise.sources.text import text_dedupe as dedupe_lines
 from linewise.sources.text import text_scan_lines as scan_physical_lines
 
@@ -19,7 +19,7 @@ NEEDLE = ops.DEFAULT_NEEDLE
 
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, TEXT_LINES))
+    return read_table(spark, folder, TEXT_LINES)
 
 
 # Tokens in DuckDB: drop a leading U+FEFF on line 1, then take the maximal
@@ -89,10 +89,10 @@ WITH lines AS (
            '[^ \\t\\n\\r\\f]+') AS words
   FROM text_lines WHERE line IS NOT NULL
 ), pairs AS (
-  SELECT words[i] AS word1, words[i + 1] AS word2
+  SELECT words[i] AS first, words[i + 1] AS second
   FROM lines, range(1, len(words)) r(i)
 )
-SELECT word1, word2, count(*)::BIGINT AS n FROM pairs GROUP BY word1, word2
+SELECT first, second, count(*)::BIGINT AS n FROM pairs GROUP BY first, second
 """
 
 
@@ -202,14 +202,14 @@ def text_scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TEXT_SCAN_LINES_SQL = """
-SELECT line_id, source_file, line_no, (p.pos)::INTEGER AS part, p.piece AS line
+SELECT line_id, source_file, line_no, (p.pos)::INTEGER AS piece, p.physical AS line
 FROM (
   SELECT line_id, source_file, line_no,
-         string_split(CASE WHEN ends_with(b, chr(13)) THEN substr(b, 1, length(b) - 1) ELSE b END, chr(13)) AS pieces
+         string_split_regex(regexp_replace(b, '(\\r\\n|\\r|\\n)\\z', ''), '\\r\\n|\\r|\\n') AS pieces
   FROM (SELECT line_id, source_file, line_no,
                CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS b
         FROM text_lines WHERE line IS NOT NULL)
-), LATERAL (SELECT unnest(pieces) AS piece, unnest(range(1, len(pieces) + 1)) AS pos) p
+), LATERAL (SELECT unnest(pieces) AS physical, unnest(range(1, len(pieces) + 1)) AS pos) p
 """
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linewise.operators import weather as ops
 from linewise.sources import weather as source
-from linewise.sources.tables import WEATHER_LINES, read_table, spread
+from linewise.sources.tables import WEATHER_LINES, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, WEATHER_LINES))
+    return read_table(spark, folder, WEATHER_LINES)
 
 
 # Decoded weather lines in DuckDB, mirroring linewise.sources.weather.
@@ -135,7 +135,7 @@ def yearly_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
 _DISTINCT_VALID_SQL = f"SELECT DISTINCT body, station, year, temperature FROM ({_VALID_SQL}) v"
 
 YEARLY_MEAN_TEMPERATURE_SQL = f"""
-SELECT station, year, avg(temperature)::DOUBLE AS mean_temperature, count(*)::BIGINT AS readings
+SELECT station, year, count(*)::BIGINT AS observations, avg(temperature)::DOUBLE AS mean_temperature
 FROM ({_DISTINCT_VALID_SQL}) d GROUP BY station, year
 """
 
@@ -164,12 +164,13 @@ def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TEMPERATURE_ANOMALIES_SQL = f"""
-WITH v AS ({_VALID_SQL}),
-s AS (SELECT station, month, avg(temperature) AS mean_temperature, stddev_pop(temperature) AS stddev_temperature
+WITH v AS (SELECT min(line_id) AS line_id, station, month, temperature
+           FROM ({_VALID_SQL}) v GROUP BY body, station, month, temperature),
+s AS (SELECT station, month, avg(temperature) AS mean, stddev_pop(temperature) AS deviation
       FROM v GROUP BY station, month)
-SELECT line_id, station, year, month, temperature, mean_temperature, stddev_temperature
+SELECT line_id, station, month, temperature, (temperature - mean) / deviation AS z
 FROM v JOIN s USING (station, month)
-WHERE stddev_temperature > 0 AND abs(temperature - mean_temperature) > 3 * stddev_temperature
+WHERE deviation > 0 AND abs(temperature - mean) > 3 * deviation
 """
 
 

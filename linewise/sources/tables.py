@@ -18,18 +18,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table as a DataFrame; columns are pruned by the jobs' plans."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned input over the available task slots.
-
-    A small table stored as one Parquet row group scans in a single task; CPU
-    heavy steps such as tokenizing then run serially.  The round-robin
-    shuffle is added only when the scan has fewer partitions than the
-    cluster's parallelism, so a large input (thousands of splits) is never
-    reshuffled.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

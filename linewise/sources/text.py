@@ -55,20 +55,20 @@ def text_scan_lines(text_lines: DataFrame) -> DataFrame:
     """Physical lines of the stored text.
 
     A stored line may hold carriage returns (old Mac line ends, or a CR of a
-    CRLF pair at its end).  One trailing CR is dropped and the rest split at
-    every CR; a U+FEFF starting a file's first line is dropped; blank lines
-    are kept.  NULL (unreadable) lines give no rows.
+    CRLF pair at its end).  It is cut at CRLF, lone CR and LF, and one final
+    line end is dropped; a U+FEFF starting a file's first line is dropped;
+    blank lines are kept.  NULL (unreadable) lines give no rows.
 
-    Columns: line_id, source_file, line_no, part (1-based piece of the stored
-    line), line.
+    Columns: line_id, source_file, line_no, piece (1-based place within the
+    stored line), line.
     """
     text = with_text(text_lines.where(F.col("line").isNotNull()))
     pieces = text.select(
         "line_id", "source_file", "line_no",
-        F.posexplode(physical_lines(F.col("text"))).alias("pos", "piece"),
+        F.posexplode(physical_lines(F.col("text"))).alias("pos", "physical"),
     )
     return pieces.select(
         "line_id", "source_file", "line_no",
-        (F.col("pos") + 1).cast("int").alias("part"),
-        F.col("piece").alias("line"),
+        (F.col("pos") + 1).cast("int").alias("piece"),
+        F.col("physical").alias("line"),
     )

@@ -124,13 +124,14 @@ def valid_readings(lines: DataFrame, on_malformed: str = ON_MALFORMED_DROP) -> D
     return guard_malformed(weather_fields(lines), on_malformed).where(F.col("valid"))
 
 
-def weather_parse(lines: DataFrame) -> DataFrame:
-    """Typed readings of every well-formed stored line (copies included).
+def weather_parse(lines: DataFrame, on_malformed: str = ON_MALFORMED_DROP) -> DataFrame:
+    """Typed readings of every well-formed stored line (copies included);
+    others are left out or, with ``fail``, stop the job.
 
     Columns: line_id, station, year, obs_date (NULL unless characters 16-23
     are a real YYYYMMDD date), obs_time, temperature, quality, valid.
     """
-    fields = weather_fields(lines).where(F.col("well_formed"))
+    fields = guard_malformed(weather_fields(lines), on_malformed)
     return fields.select(
         "line_id", "station", "year",
         calendar_date(F.col("day_text"), "yyyyMMdd").alias("obs_date"),

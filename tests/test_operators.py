@@ -123,11 +123,12 @@ def test_scan_fixed_width_custom_layout(spark):
     assert rows == [("001", "alpha"), ("002", "beta ")]
 
 
-def test_spread_only_touches_under_partitioned_inputs(spark):
-    from linewise.sources.tables import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000, numPartitions=slots * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
+def test_positions_follow_code_points(spark):
+    # Made-up words: capitals come first, accented letters after z, prefixes first.
+    from linewise.operators.aggregates import with_positions
+
+    words = ["b", "é", "Z", "ab", "a", "z", "\uffee", "\U0001f600"]
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(5)
+    got = {r.position: r.word for r in with_positions(df, "word").collect()}
+    assert got == dict(enumerate(["Z", "a", "ab", "b", "z", "é", "\uffee", "\U0001f600"], 1))
+    assert with_positions(df.limit(0), "word").count() == 0

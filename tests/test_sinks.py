@@ -127,3 +127,38 @@ def test_cli_raw_text_weather_and_incidents(spark, scratch):
         fh.write("1\t2\t10:00\tA\tROBBERY\r\n")
     cli.main(["radius_count", "--format", "text", "--input", f"{scratch}/incidents", "--output", f"{scratch}/r"])
     assert read_lines(f"{scratch}/r") == ["Crimes within 350 meters of 3803 Forbes Avenue in Oakland\t1"]
+
+
+def test_cli_keeps_every_raw_incident_line(spark, scratch):
+    # A made-up export: two good lines and three that are cut short.
+    with open(f"{scratch}/i.tsv", "w", encoding="utf-8") as fh:
+        fh.write("1\t2\t10:00\tA\tROBBERY\t2020-01-01\t1\t40\t-79\n" * 2 + "a\nb\nc\n")
+    raw = ["--format", "text", "--input", f"{scratch}/i.tsv", "--output"]
+    cli.main(["incident_dedupe", *raw, f"{scratch}/all"])
+    assert spark.read.parquet(f"{scratch}/all").count() == 5
+    cli.main(["incident_parse", *raw, f"{scratch}/parsed"])
+    assert spark.read.parquet(f"{scratch}/parsed").count() == 2
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/parsed.malformed").collect()) == ["a", "b", "c"]
+
+
+def test_cli_parse_fails_on_a_bad_line_when_asked(spark, scratch):
+    with open(f"{scratch}/w.txt", "w", encoding="utf-8") as fh:
+        fh.write("short\n")
+    raw = ["weather_parse", "--format", "text", "--input", f"{scratch}/w.txt", "--output"]
+    with pytest.raises(Exception, match="malformed weather line"):
+        cli.main([*raw, f"{scratch}/a", "--on-malformed", "fail"])
+    cli.main([*raw, f"{scratch}/b"])
+    assert spark.read.parquet(f"{scratch}/b.malformed").first().line == "short"
+
+
+def test_cli_text_tables(spark, sf001, scratch):
+    from linewise.plans import text
+
+    cli.main(["text_dedupe", "--input", sf001, "--output", f"{scratch}/once"])
+    assert spark.read.parquet(f"{scratch}/once").count() == text.text_dedupe(spark, sf001).count()
+    with open(f"{scratch}/t.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("a\r\nb\n\nc\n")
+    cli.main(["text_scan_lines", "--format", "text", "--input", f"{scratch}/*.txt", "--output", f"{scratch}/lines"])
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/lines").collect()) == ["", "a", "b", "c"]
+    with pytest.raises(SystemExit):
+        cli.main(["text_dedupe", "--format", "text", "--input", f"{scratch}/t.txt", "--output", f"{scratch}/no"])

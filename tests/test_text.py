@@ -99,14 +99,15 @@ def test_repeated_lines_ignores_blank_and_compares_after_cr(spark):
 
 def test_bigrams_stay_within_a_line(spark):
     lines = text_lines(spark, ["a b c", "c a", "x"])
-    got = {(r.word1, r.word2): r.n for r in ops.word_bigram_count(lines).collect()}
+    got = {(r.first, r.second): r.n for r in ops.word_bigram_count(lines).collect()}
     assert got == {("a", "b"): 1, ("b", "c"): 1, ("c", "a"): 1}
 
 
 def test_scan_lines_split_at_carriage_returns(spark):
-    lines = text_lines(spark, ["﻿a\rb\r", "", None, "c"])
-    got = [(r.line_no, r.part, r.line) for r in text_scan_lines(lines).orderBy("line_no", "part").collect()]
-    assert got == [(1, 1, "a"), (1, 2, "b"), (2, 1, ""), (4, 1, "c")]
+    lines = text_lines(spark, ["﻿a\rb\r", "", None, "c", "a\r\nb\nc\r", "a\r\rb\r\n"])
+    got = [(r.line_no, r.piece, r.line) for r in text_scan_lines(lines).orderBy("line_no", "piece").collect()]
+    assert got == [(1, 1, "a"), (1, 2, "b"), (2, 1, ""), (4, 1, "c"),
+                   (5, 1, "a"), (5, 2, "b"), (5, 3, "c"), (6, 1, "a"), (6, 2, ""), (6, 3, "b")]
 
 
 def test_text_dedupe_keeps_first_landed_copy(spark):

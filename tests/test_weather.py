@@ -114,6 +114,7 @@ def test_median_approx_rank_error(spark, sf001):
     for r in ops.temperature_median_approx(lines).collect():
         values = exact[r.year]
         n = len(values)
+        assert r.readings == n
         below = sum(1 for v in values if v < r.median_temperature)
         at_or_below = sum(1 for v in values if v <= r.median_temperature)
         target = 0.5 * n
@@ -126,3 +127,16 @@ def test_weather_dedupe_keeps_first_copy(spark):
     df = spark.createDataFrame(rows, "line_id bigint, source_file string, line string, ts string")
     df = df.withColumn("ingested_at", F.to_timestamp_ntz("ts")).drop("ts")
     assert sorted(r.line_id for r in source.weather_dedupe(df).collect()) == [2, 3]
+
+
+def test_means_and_anomalies_count_identical_lines_once(spark):
+    # Eleven different readings of 100 (by their minute) and one of 900, which landed three times.
+    rows = [("1901", "+0100", "1")] * 11 + [("1901", "+0900", "1")] * 3
+    lines = weather_lines(spark, rows).withColumn(
+        "line", F.when(F.col("line_id") < 11, F.concat("line", F.col("line_id").cast("string"))).otherwise(F.col("line")))
+    mean = (11 * 100 + 900) / 12
+    deviation = ((11 * (100 - mean) ** 2 + (900 - mean) ** 2) / 12) ** 0.5
+    [yearly] = ops.yearly_mean_temperature(lines).collect()
+    assert tuple(yearly) == ("01234567890", "1901", 12, pytest.approx(mean))
+    [found] = ops.temperature_anomalies(lines).collect()
+    assert tuple(found) == (11, "01234567890", "01", 900, pytest.approx((900 - mean) / deviation))
