@@ -36,39 +36,49 @@ def _step(model: dict, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarr
     return fresh + keep * (state - fresh), keep, reset, fresh, carried[:, 2 * HIDDEN:]
 
 
-def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(log probability of each row's column ``at``, all probabilities)."""
+def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(log probability of each row's column ``at``, all probabilities times
+    a total, that total); overwrites ``x``."""
     x -= x.max(axis=1, keepdims=True)
     chosen = x[np.arange(len(x)), at]
     np.exp(x, out=x)
-    total = x.sum(axis=1, keepdims=True)
-    return chosen - np.log(total[:, 0]), np.divide(x, total, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    return chosen - np.log(total), x, total
+
+
+def _errors(p: np.ndarray, total: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Loss gradients of the scores behind ``_softmax``."""
+    p /= total[:, None]
+    p[np.arange(len(p)), at] -= 1
+    return p
 
 
 def _predict(model: dict, states: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probabilities of the targets; with ``grads``, also adds the loss
     gradients of the output weights and returns those of the states."""
-    classes = np.where(targets < WORDS, targets // WIDTH, targets - WORDS + CLASSES)
-    score, p = _softmax(states @ model["classes"] + model["class_bias"], classes)
+    classes = np.where(targets < WORDS, targets // WIDTH, targets - WORDS + CLASSES).astype(np.uint8)
+    order = np.argsort(classes, kind="stable")  # the rows of a class lie together
+    states, within, classes = states[order], targets[order] % WIDTH, classes[order]
+    score, *p = _softmax(states @ model["classes"] + model["class_bias"], classes)
     back = None
     if grads is not None:
-        p[np.arange(len(p)), classes] -= 1
+        p = _errors(*p, classes)
         grads["classes"] += states.T @ p
         grads["class_bias"] += p.sum(axis=0)
         back = p @ model["classes"].T
-    order = np.argsort(classes, kind="stable")
-    cuts = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+    cuts = np.searchsorted(classes, np.arange(CLASSES + 1))
     for k in np.flatnonzero(np.diff(cuts)):
-        rows = order[cuts[k]:cuts[k + 1]]
-        own = states[rows]
-        more, p = _softmax(own @ model["words"][k] + model["word_bias"][k], targets[rows] % WIDTH)
+        rows = slice(cuts[k], cuts[k + 1])
+        more, *p = _softmax(states[rows] @ model["words"][k] + model["word_bias"][k], within[rows])
         score[rows] += more
         if grads is not None:
-            p[np.arange(len(p)), targets[rows] % WIDTH] -= 1
-            grads["words"][k] += own.T @ p
+            p = _errors(*p, within[rows])
+            grads["words"][k] += states[rows].T @ p
             grads["word_bias"][k] += p.sum(axis=0)
             back[rows] += p @ model["words"][k].T
-    return score, back
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return score[place], None if back is None else back[place]
 
 
 def log_likelihoods(model: dict, texts: list[np.ndarray], held: int = 1 << 15) -> np.ndarray:
@@ -121,7 +131,10 @@ def gradients(model: dict, symbols: np.ndarray, targets: np.ndarray, state: np.n
         grads["state"] += held.T @ through
         given.append(np.concatenate((gates, new), 1))
         later = (later * keep + through @ model["state"].T) * (now != 0)[:, None]
-    np.add.at(grads["inputs"], symbols[::-1].ravel(), np.concatenate(given))
+    read = symbols[::-1].ravel()
+    order = np.argsort(read, kind="stable")
+    seen, first = np.unique(read[order], return_index=True)
+    grads["inputs"][seen] = np.add.reduceat(np.concatenate(given)[order], first)
     return grads, -float(score.sum()), state
 
 
@@ -131,15 +144,24 @@ def train(model: dict, texts: list[np.ndarray], streams: int = 64, window: int =
     streams = min(streams, max(1, (len(flat) - 1) // window))
     length = (len(flat) - 1) // streams
     symbols, targets = (flat[i:i + streams * length].reshape(streams, length).T for i in (0, 1))
-    model = {name: value.copy() for name, value in model.items()}
-    mean, square = ({name: np.zeros_like(v) for name, v in model.items()} for _ in range(2))
+    weights = np.concatenate([value.ravel() for value in model.values()])
+    ends = np.cumsum([value.size for value in model.values()])
+    model = {name: weights[end - value.size:end].reshape(value.shape) for (name, value), end in zip(model.items(), ends)}
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
     state = np.zeros((streams, HIDDEN), np.float32)
     for update, begin in enumerate(range(0, length, window), 1):
         part = slice(begin, begin + window)
         grads, _, state = gradients(model, symbols[part], targets[part], state)
-        for name, grad in grads.items():
-            grad /= targets[part].size
-            mean[name] += 0.1 * (grad - mean[name])
-            square[name] += 0.01 * (grad ** 2 - square[name])
-            model[name] -= rate * (mean[name] / (1 - 0.9 ** update)) / (np.sqrt(square[name] / (1 - 0.99 ** update)) + 1e-6)
+        grad = np.concatenate([value.ravel() for value in grads.values()])
+        grad /= targets[part].size
+        mean *= 0.9
+        mean += 0.1 * grad
+        grad *= grad
+        square *= 0.99
+        square += 0.01 * grad
+        size = np.sqrt(np.multiply(square, 1 / (1 - 0.99 ** update), out=grad), out=grad)
+        size += 1e-6
+        step = np.divide(mean, size, out=size)
+        step *= rate / (1 - 0.9 ** update)
+        weights -= step
     return model
