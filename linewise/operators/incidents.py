@@ -26,6 +26,7 @@ from linewise.sources.incidents import (
     REASON_BAD_POINT,
     REASON_TOO_FEW_FIELDS,
     fail_on,
+    field,
     incident_fields,
     located,
     records,
@@ -116,7 +117,7 @@ def with_distance(df: DataFrame, center: tuple[float, float] = CENTER) -> DataFr
 def radius_candidates(lines: DataFrame, offense: str = RADIUS_OFFENSE) -> DataFrame:
     """Split lines tagged for the radius jobs: ``candidate`` (a non-header
     record of the offense) and ``reason`` (why the job rejects the line)."""
-    fields = incident_fields(lines)
+    fields = incident_fields(lines, point=field(5) == offense)
     non_header = ~F.col("header")
     record = non_header & (F.col("n_fields") >= MIN_FIELDS)
     candidate = record & F.coalesce(F.col("offense") == offense, F.lit(False))

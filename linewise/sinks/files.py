@@ -1,7 +1,8 @@
 """File-system helpers for sinks: existence checks, moves and small writes.
 
 Paths may be local folders or URIs understood by pyarrow's file systems
-(``file://``, ``hdfs://``, ``s3://`` ...).  Only metadata operations and
+(``file://``, ``hdfs://``, ``s3://`` ...).  A path without a scheme lies on the
+session's default file system, where Spark reads and writes it.  Only metadata operations and
 single-file writes go through here; bulk data is always written by Spark
 tasks.
 """
@@ -9,9 +10,23 @@ tasks.
 from __future__ import annotations
 
 from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
+
+
+def qualified(path: str) -> str:
+    """``path`` with the scheme of the session's default file system, unless
+    that is the local one or the path names its own."""
+    spark = SparkSession.getActiveSession()
+    if "://" in path or spark is None:
+        return path
+    context = spark.sparkContext
+    name = context._jvm.org.apache.hadoop.fs.Path(path)
+    full = name.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(name).toString()
+    return path if full.startswith("file:") else full
 
 
 def resolve(path: str) -> tuple[pafs.FileSystem, str]:
+    path = qualified(path)
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
@@ -34,6 +49,7 @@ def refuse_existing(path: str) -> None:
 
 
 def list_files(folder: str, suffix: str = "") -> list[str]:
+    folder = qualified(folder)
     filesystem, inner = resolve(folder)
     infos = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
     prefix = folder[: len(folder) - len(inner)] if "://" in folder else ""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.kml import KML_FOOTER, KML_HEADER
+from linewise.session import ensure_checkpoint_dir
 from linewise.sinks.files import delete_dir, list_files, move, refuse_existing
 
 _DOC = "document"
@@ -24,7 +25,9 @@ _DOC = "document"
 
 def _document_rows(placemarks: DataFrame, key: str | None) -> DataFrame:
     doc = F.col(key).cast("string") if key else F.lit("map")
-    marks = placemarks.select(doc.alias(_DOC), F.lit(1).alias("section"), F.col("placemark").alias("text"))
+    ensure_checkpoint_dir(placemarks.sparkSession)
+    # Written once, so that headers and footers do not parse the input again.
+    marks = placemarks.select(doc.alias(_DOC), F.lit(1).alias("section"), F.col("placemark").alias("text")).checkpoint()
     present = marks.select(_DOC).distinct()
     headers = present.select(_DOC, F.lit(0).alias("section"), F.lit(KML_HEADER).alias("text"))
     footers = present.select(_DOC, F.lit(2).alias("section"), F.lit(KML_FOOTER).alias("text"))

@@ -72,15 +72,20 @@ def is_header() -> Column:
     return F.coalesce(field(1) == HEADER_MARKER, F.lit(False))
 
 
-def incident_fields(lines: DataFrame) -> DataFrame:
+def incident_fields(lines: DataFrame, point: Column | None = None) -> DataFrame:
     """Split lines and name the fields the jobs use.
 
     Added: fields, n_fields, header, x_text, y_text, occurred_time, address,
-    offense, date_text, lat, lon, x and y (finite doubles or NULL).
+    offense, date_text, lat and lon as text.  With ``point``, a condition on
+    ``field(n)``, also x and y (finite doubles or NULL), parsed only in lines
+    where it holds.  One generator emits them all: a filter moved in between
+    would hide lines from jobs that stop at malformed ones.
     """
     fields = F.split(F.regexp_replace(F.col("line"), _TRAILING_EMPTY_FIELDS, ""), "\t", -1)
     staged = lines.withColumn("fields", fields)
     empty = (F.size("fields") == 1) & (F.get(F.col("fields"), 0) == "")
+    values = {} if point is None else {
+        name: F.when(point, decimal_value(field(n))) for n, name in enumerate(("x_value", "y_value"), 1)}
     named = computed_once(staged, {
         "n_fields": F.when(empty, F.lit(0)).otherwise(F.size("fields")),
         "header": is_header(),
@@ -92,25 +97,25 @@ def incident_fields(lines: DataFrame) -> DataFrame:
         "date_text": field(6),
         "lat": field(8),
         "lon": field(9),
-        "x_value": decimal_value(field(1)),
-        "y_value": decimal_value(field(2)),
+        **values,
     })
-    return named.withColumn("x", _finite("x_value")).withColumn("y", _finite("y_value"))
+    return named if point is None else named.withColumn("x", _finite("x_value")).withColumn("y", _finite("y_value"))
 
 
 def _finite(name: str) -> Column:
     return F.when(F.abs(F.col(name)) < float("inf"), F.col(name))
 
 
-def records(lines: DataFrame) -> DataFrame:
-    """Non-header lines with at least five fields (repeats included)."""
-    fields = incident_fields(lines)
+def records(lines: DataFrame, point: Column | None = None) -> DataFrame:
+    """Non-header lines with at least five fields (repeats included), with x
+    and y where ``point`` holds, if given."""
+    fields = incident_fields(lines, point)
     return fields.where(~F.col("header") & (F.col("n_fields") >= MIN_FIELDS))
 
 
 def located(lines: DataFrame) -> DataFrame:
     """Records whose x and y are finite decimal numbers."""
-    return records(lines).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return records(lines, F.lit(True)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
 def incident_parse(lines: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ def incident_parse(lines: DataFrame) -> DataFrame:
     occurred_time, address, offense, occurred_date (NULL unless a real
     YYYY-MM-DD date), lat, lon.  Text fields are untrimmed.
     """
-    return records(lines).select(
+    return records(lines, F.lit(True)).select(
         "source_file", "line_no", "x", "y", "occurred_time", "address", "offense",
         calendar_date(F.col("date_text")).alias("occurred_date"), "lat", "lon",
     )
@@ -150,7 +155,7 @@ def incident_malformed(lines: DataFrame) -> DataFrame:
     Columns: source_file, line_no, line, reason (too_few_fields, bad_point or
     short_location).  Headers are never rejected.
     """
-    fields = incident_fields(lines.select("source_file", "line_no", "line"))
+    fields = incident_fields(lines.select("source_file", "line_no", "line"), F.lit(True))
     tagged = fields.select("source_file", "line_no", "line", malformed_reason().alias("reason"))
     # Copies of a position are identical, so they get the same reason:
     # filtering first leaves only the few rejected lines to deduplicate.

@@ -215,6 +215,22 @@ def test_kmeans_matches_numpy(spark, data_dir, folder_name):
         assert got[pid].center_y == pytest.approx(centres[k][1], rel=1e-9)
 
 
+def test_kmeans_with_centres_as_a_table(spark, data_dir):
+    lines, places = (read_table(spark, f"{data_dir}/odd", name) for name in ("incident_lines", "places"))
+    a, b = ({r.place_id: r for r in spatial.incident_kmeans(lines, places, max_rounds=2, inline_limit=limit).collect()}
+            for limit in (10_000, 0))
+    assert a.keys() == b.keys()
+    for key, row in a.items():
+        assert tuple(row)[1:3] == pytest.approx(tuple(b[key])[1:3], rel=1e-9) and tuple(row)[3:] == tuple(b[key])[3:]
+
+
+def test_crowded_cells_link_by_their_outermost_locations(spark):
+    # Two neighbouring 100 ft cells with 400 locations each, and one too far away.
+    rows = [(float(x), float(y), x // 100, 0) for x in range(0, 200, 5) for y in range(0, 100, 5)] + [(299.0, 50.0, 2, 0)]
+    pairs = spatial._outermost_pairs(spark.createDataFrame(rows, "x double, y double, cx long, cy long"), [(1, 0), (2, 0)], 30.0)
+    assert {tuple(r) for r in pairs.collect()} == {(0, 0, 1, 0, True), (1, 0, 2, 0, False), (0, 0, 2, 0, False)}
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
 def test_assault_clusters_match_union_find(spark, data_dir, folder_name):
     sf001 = f"{data_dir}/{folder_name}"
