@@ -36,7 +36,7 @@ def _averaged(weights: DataFrame) -> Row | None:
     return weights.first()
 
 
-def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds: int = 3, share: int = 8) -> DataFrame:
+def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds: int = 3) -> DataFrame:
     """Scores of every text as log10 probabilities.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score
@@ -45,10 +45,9 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
     learnt from them.  Tokens are the words of a text, A-Z lower-cased and
     split at ASCII white space, and one end; null texts have the end alone.
 
-    Word counts cover all training texts.  In each of ``rounds`` rounds every
-    task trains on its part of one training text in ``share`` * ``rounds``,
-    and the weights are averaged, so what is learnt from grows with the
-    corpus.  A rare word is scored by its kind in context, and by its count
+    Word counts cover all training texts.  The recurrent model reads each of
+    them once: they are dealt over ``rounds`` rounds, in each of which every
+    task trains on its part, and the weights are averaged.  A rare word is scored by its kind in context, and by its count
     among words of that kind.
     """
     out = lambda doc: zlib.crc32(str(doc).encode()) % folds == fold
@@ -126,7 +125,7 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
         return learn
 
     for turn in range(rounds):
-        lesson = texts.where(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(share * rounds)) == turn)).select("symbols")
+        lesson = texts.where(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)).select("symbols")
         weights = _averaged(written(lesson.mapInArrow(trained(model), "task int, n long, weights binary"), "weights"))
         model = unpacked(weights.weights) if weights else model
 

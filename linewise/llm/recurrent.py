@@ -139,10 +139,14 @@ def gradients(model: dict, symbols: np.ndarray, targets: np.ndarray, state: np.n
 
 
 def train(model: dict, texts: list[np.ndarray], streams: int = 64, window: int = 16, rate: float = 0.004) -> dict:
-    """Truncated backpropagation over the texts, laid end to end in streams."""
+    """Truncated backpropagation over the texts, laid end to end in streams.
+
+    The first texts follow the last until all streams are equally long.
+    """
     flat = np.concatenate([np.zeros(1, np.int64), *texts]).astype(np.int64)
     streams = min(streams, max(1, (len(flat) - 1) // window))
-    length = (len(flat) - 1) // streams
+    length = -(-(len(flat) - 1) // streams)
+    flat = np.concatenate((flat, flat[1:streams * length + 2 - len(flat)]))
     symbols, targets = (flat[i:i + streams * length].reshape(streams, length).T for i in (0, 1))
     weights = np.concatenate([value.ravel() for value in model.values()])
     ends = np.cumsum([value.size for value in model.values()])

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+from linewise.llm import language_model, recurrent
 from linewise.llm.language_model import document_likelihoods
 from linewise.llm.recurrent import HIDDEN, WORDS, gradients, log_likelihoods, new_model, train
 
@@ -36,6 +37,33 @@ def test_state_is_carried_through_whole_texts():
     assert one[0] > -0.2 * len(text) and abs(both[1] - one[0]) < 0.01 * abs(one[0])
 
 
+def test_every_symbol_is_learnt(monkeypatch):
+    learnt = Counter()
+
+    def noted(model, symbols, targets, state):
+        learnt.update(targets.ravel().tolist())
+        return gradients(model, symbols, targets, state)
+
+    monkeypatch.setattr(recurrent, "gradients", noted)
+    for size in (1, 2, 17, 1100):
+        learnt.clear()
+        train(new_model(np.ones(WORDS + 2)), [np.append(np.arange(1, size), 0)])
+        assert learnt.keys() == set(range(size)) and learnt.total() < size + 64
+
+
+def test_every_training_text_is_learnt(spark, sf001, monkeypatch):
+    learnt, averaged = [], language_model._averaged
+
+    def noted(weights):
+        learnt.append(sum(r.n for r in weights.select("n").collect()))
+        return averaged(weights)
+
+    monkeypatch.setattr(language_model, "_averaged", noted)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").limit(300)
+    tokens = document_likelihoods(docs).first().train_tokens
+    assert sum(learnt) == tokens
+
+
 def test_scores_of_the_corpus(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     docs = docs.unionByName(spark.createDataFrame([(-1, None), (-2, " "), (-4, "a" * 30_000)], docs.schema))
