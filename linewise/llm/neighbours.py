@@ -139,6 +139,12 @@ class SmallWorld:
         return ids, sims
 
 
+def _alike(vector: np.ndarray, others: np.ndarray, cosine: float) -> np.ndarray:
+    """Which of the others have a cosine of ``cosine`` or more with the vector."""
+    a, b = vector.astype(float), others.astype(float)
+    return b @ a / np.linalg.norm(a) / np.linalg.norm(b, axis=1) >= cosine
+
+
 def linked(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, cosine: float, beam: int) -> Iterator[tuple[int, np.ndarray]]:
     """(query, vectors linked to it); beams full of links are widened."""
     waiting = np.arange(len(queries))
@@ -152,11 +158,47 @@ def linked(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, cosine:
             full.append(part[more])
             for q, near, alike in zip(part[~more], ids[~more], sims[~more]):
                 near = near[alike >= cosine - 1e-3]
-                a, b = queries[q].astype(float), vectors[near].astype(float)
-                yield int(q), near[b @ a / np.linalg.norm(a) / np.linalg.norm(b, axis=1) >= cosine]
+                yield int(q), near[_alike(queries[q], vectors[near], cosine)]
         waiting, beam = np.concatenate(full), 4 * beam
 
 
+def _true_links(vectors: DataFrame, cosine: float, audit: int, at_once: int = 4096) -> tuple[pa.Table | None, np.ndarray]:
+    """Vectors picked by a hash that have links to others, at least ``audit``
+    of them if there are so many, and the number of links of each, by brute force."""
+    parts = vectors.count() // at_once + 1
+    picked, links = [], []
+    for part in range(parts):
+        sample = vectors.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(parts)) == part).select("id", "embedding").toArrow()
+        if not sample.num_rows:
+            continue
+        ids, x = sample["id"].to_numpy(), np.array(sample["embedding"].to_pylist(), np.float32)
+
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n, unit = np.zeros(len(x), np.int64), _unit(x)
+            for batch in batches:
+                for begin in range(0, batch.num_rows, 1024):
+                    some = batch.slice(begin, 1024)
+                    names, others = some.column(0).to_numpy(), np.array(some.column(1).to_pylist(), np.float32)
+                    near = (unit @ _unit(others).T >= cosine - 1e-3) & (ids[:, None] != names)
+                    for i in np.flatnonzero(near.any(axis=1)):
+                        n[i] += _alike(x[i], others[near[i]], cosine).sum()
+            at = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], ["at", "n"])
+
+        found = vectors.select("id", "embedding").mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        picked.append(sample.take(found["at"]))
+        links.append(found["n"].to_numpy())
+        if sum(map(len, links)) >= audit:
+            break
+    return (pa.concat_tables(picked), np.concatenate(links)) if picked else (None, np.zeros(0, np.int64))
+
+
+def _recall(found: np.ndarray, true: np.ndarray) -> float:
+    """The share of links found: of all, or that of the average vector if lower,
+    so that a large group does not outweigh the others."""
+    return min(found.sum() / true.sum(), (found / true).mean())
+
+
 @lru_cache(maxsize=1)
 def _shard(folder: str, shard: int) -> tuple[SmallWorld, np.ndarray, np.ndarray, np.ndarray]:
     store, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"))
@@ -180,9 +222,9 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
     components link with nothing.  Equal vectors take part once.
 
     Every vector searches the graph of every shard.  The links of ``audit``
-    vectors, picked by a hash, are first counted by brute force, and beams
-    are doubled until the search finds a share ``recall`` of them, or until
-    doubling finds no more.
+    vectors that have some, picked by a hash, are first counted by brute
+    force, and beams are doubled until the search finds a share ``recall`` of
+    them, or until doubling finds no more.  Copies do not count there.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     good = F.expr("embedding is not null and forall(embedding, v -> v is not null and v = v and abs(v) < double('inf')) and exists(embedding, v -> v != 0)")
@@ -204,7 +246,8 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
     folder = graphs.inputFiles()[0].rpartition("/")[0] if found_shards else ""
 
     def searched(queries: DataFrame, beam: int) -> DataFrame:
-        """(src, dst, n): links that join what each block of queries touches, and the number of links of each."""
+        """(src, dst, n, others): links that join what each block of queries touches,
+        and the number of rows and of different vectors that each links to, its own left out."""
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, x = batch.column(0).to_numpy(), np.array(batch.column(1).to_pylist(), np.float32)
@@ -220,34 +263,31 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
                     out = []
                     for q, near in linked(graph, vectors, x, cosine, beam):
                         own = int(ids[q])
-                        out.append((own, own, int(copies[near].sum())))
+                        near = near[names[near] != own]
+                        out.append((own, own, int(copies[near].sum()), len(near)))
                         for other in names[near].tolist():
                             if (a := head(own)) != (b := head(other)):
                                 joined[a] = b
-                                out.append((own, other, 0))
-                    src, dst, n = np.array(out, np.int64).reshape(-1, 3).T
-                    yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst), pa.array(n)], ["src", "dst", "n"])
+                                out.append((own, other, 0, 0))
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(out, np.int64).reshape(-1, 4).T], ["src", "dst", "n", "others"])
 
-        return queries.select("id", "embedding").mapInArrow(walk, "src long, dst long, n long")
+        return queries.select("id", "embedding").mapInArrow(walk, "src long, dst long, n long, others long")
 
-    picked = distinct.orderBy(F.xxhash64("id"), "id").limit(audit).toArrow()
-    if picked.num_rows:
-        sample = _unit(np.array(picked["embedding"].to_pylist(), np.float32)).astype(float)
+    picked, true = _true_links(distinct, cosine, audit)
+    if len(true):
+        audited = vectors.sparkSession.createDataFrame(picked).repartition(4)
 
-        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                x = _unit(np.array(batch.column(0).to_pylist(), np.float32))
-                yield pa.RecordBatch.from_arrays([pa.array([int(((x @ sample.T >= cosine) * batch.column(1).to_numpy()[:, None]).sum())])], ["n"])
+        def share(beam: int) -> float:
+            found = {r.src: r.n for r in searched(audited, beam).groupBy("src").agg(F.sum("others").alias("n")).collect()}
+            return _recall(np.array([found[i] for i in picked["id"].to_pylist()]), true)
 
-        true = distinct.select("embedding", "copies").mapInArrow(counted, "n long").agg(F.sum("n")).first()[0]
-        audited = vectors.sparkSession.createDataFrame(picked).repartition(4)
-        last, found = 0, searched(audited, beam).agg(F.sum("n")).first()[0]
-        while last < found < recall * true:
-            last, found, beam = found, searched(audited, 2 * beam).agg(F.sum("n")).first()[0], 2 * beam
+        last, found = 0, share(beam)
+        while last < found < recall:
+            last, found, beam = found, share(2 * beam), 2 * beam
     links = written(searched(distinct.repartition("id"), beam), "links")
     labels = component_labels(distinct.select("id", F.col("id").alias("label")), links.where("src != dst").select("src", "dst"))
     totals = links.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("n"))
-    named = distinct.join(totals, "id").join(labels, "id").select("embedding", "n", "label")
-    known = rows.where("good").join(named, "embedding").select("vec_id", (F.col("n") - 1).alias("n_links"), F.col("label").alias("component_id"))
+    named = distinct.join(totals, "id").join(labels, "id").select("embedding", F.expr("n + copies - 1").alias("n_links"), "label")
+    known = rows.where("good").join(named, "embedding").select("vec_id", "n_links", F.col("label").alias("component_id"))
     alone = rows.where("not good").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return known.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from linewise.llm.neighbours import embedding_components
+from linewise.llm import neighbours
+from linewise.llm.neighbours import embedding_components, linked
 
 
 def test_links_and_components_match_brute_force(spark):
@@ -27,3 +28,26 @@ def test_links_and_components_match_brute_force(spark):
     assert len(got) == len(rows) + len(odd) and np.mean(right) > 0.98
     assert all(got[v].n_links == 0 and got[v].component_id == v and got[v].kept for v, *_ in odd)
     assert embedding_components(table.limit(0)).count() == 0
+
+
+def _hurried(width):
+    """A search that misses the links of every eighth vector below a beam of ``width``."""
+    def search(graph, vectors, queries, cosine, beam):
+        for q, near in linked(graph, vectors, queries, cosine, beam):
+            yield q, near if beam >= width or q % 8 else near[:1]
+
+    return search
+
+
+def _pairs(spark, copies):
+    """400 pairs of near vectors, and ``copies`` rows of each of 30 others."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 24))
+    x = np.concatenate((x, x + rng.normal(size=x.shape) * 0.05, np.repeat(rng.normal(size=(30, 24)), copies, 0)))
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x.astype(np.float32))], "vec_id long, embedding array<float>").repartition(4)
+
+
+def test_copies_do_not_hide_lost_links(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "linked", _hurried(96))
+    got = {r.vec_id: r.n_links for r in embedding_components(_pairs(spark, 1000)).collect()}
+    assert len(got) == 30_800 and all(n == (1 if i < 800 else 999) for i, n in got.items())
