@@ -49,18 +49,27 @@ class SmallWorld:
 
     @staticmethod
     def _reachable(links: np.ndarray) -> np.ndarray:
-        """``links`` with one more column, which leads to vectors that nothing
-        links to: each hangs on a neighbour, or on the last one hung there."""
-        lost = np.ones(len(links), bool)
-        lost[:TOP] = False
-        lost[links[links >= 0]] = False
+        """``links`` with one more column, which leads to vectors that no path
+        from the first ones reaches: each hangs on a neighbour, or on the last one hung there."""
+        reached = np.zeros(len(links), bool)
+
+        def reach(new: np.ndarray) -> None:
+            while len(new):
+                reached[new] = True
+                near = np.unique(links[new])
+                new = near[(near >= 0) & ~reached[near]]
+
+        reach(np.arange(min(TOP, len(links))))
         more = np.full(len(links), -1, np.int32)
-        for vector in np.flatnonzero(lost):
+        for vector in np.flatnonzero(~reached):
+            if reached[vector]:
+                continue
             near = links[vector][links[vector] >= 0]
-            at = next((n for n in near.tolist() if not lost[n]), 0)
+            at = next((n for n in near.tolist() if reached[n]), 0)
             while more[at] >= 0:
                 at = more[at]
             more[at] = vector
+            reach(np.array([vector]))
         return np.concatenate((links, more[:, None]), 1)
 
     def _choose(self, own: np.ndarray, near: np.ndarray, sims: np.ndarray) -> np.ndarray:
@@ -224,7 +233,8 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
     Every vector searches the graph of every shard.  The links of ``audit``
     vectors that have some, picked by a hash, are first counted by brute
     force, and beams are doubled until the search finds a share ``recall`` of
-    them, or until doubling finds no more.  Copies do not count there.
+    them; a beam as wide as a shard visits all its vectors.  Copies do not
+    count there.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     good = F.expr("embedding is not null and forall(embedding, v -> v is not null and v = v and abs(v) < double('inf')) and exists(embedding, v -> v != 0)")
@@ -242,7 +252,8 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
 
     graphs = written(distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).groupBy("shard").applyInArrow(
         built, "shard int, degree int, vectors binary, ids binary, copies binary, layers array<binary>"), "graphs")
-    found_shards = [r.shard for r in graphs.select("shard").collect()]
+    sizes = {r.shard: r.n for r in graphs.select("shard", F.expr("octet_length(ids) div 8").alias("n")).collect()}
+    found_shards = list(sizes)
     folder = graphs.inputFiles()[0].rpartition("/")[0] if found_shards else ""
 
     def searched(queries: DataFrame, beam: int) -> DataFrame:
@@ -281,9 +292,8 @@ def embedding_components(vectors: DataFrame, cosine: float = 0.9, shard_size: in
             found = {r.src: r.n for r in searched(audited, beam).groupBy("src").agg(F.sum("others").alias("n")).collect()}
             return _recall(np.array([found[i] for i in picked["id"].to_pylist()]), true)
 
-        last, found = 0, share(beam)
-        while last < found < recall:
-            last, found, beam = found, share(2 * beam), 2 * beam
+        while beam < max(sizes.values()) and share(beam) < recall:
+            beam *= 2
     links = written(searched(distinct.repartition("id"), beam), "links")
     labels = component_labels(distinct.select("id", F.col("id").alias("label")), links.where("src != dst").select("src", "dst"))
     totals = links.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("n"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from linewise.llm import neighbours
-from linewise.llm.neighbours import embedding_components, linked
+from linewise.llm.neighbours import SmallWorld, embedding_components, linked
 
 
 def test_links_and_components_match_brute_force(spark):
@@ -51,3 +51,20 @@ def test_copies_do_not_hide_lost_links(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "linked", _hurried(96))
     got = {r.vec_id: r.n_links for r in embedding_components(_pairs(spark, 1000)).collect()}
     assert len(got) == 30_800 and all(n == (1 if i < 800 else 999) for i, n in got.items())
+
+
+def test_beams_widen_until_the_links_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "linked", _hurried(300))  # 48, 96 and 192 find the same
+    got = {r.vec_id: r.n_links for r in embedding_components(_pairs(spark, 1)).collect()}
+    assert len(got) == 830 and all(n == (i < 800) for i, n in got.items())
+
+
+def test_the_widest_beam_visits_every_vector():
+    links = np.full((600, 3), -1, np.int32)
+    links[:300, 0] = np.arange(1, 301) % 300
+    links[300:, 0] = np.arange(300, 600) ^ 1  # pairs that only link to each other
+    graph = SmallWorld.__new__(SmallWorld)
+    graph.x = neighbours._unit(np.random.default_rng(0).normal(size=(600, 8)))
+    graph.links = SmallWorld._reachable(links)
+    graph.layers = [graph.links]
+    assert set(graph.search(graph.x[:1], 600)[0][0].tolist()) == set(range(600))
