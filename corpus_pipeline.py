@@ -32,9 +32,14 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays, the oldest."""
-    heads = simhash_components(docs, shingle=3, radius=2).where("doc_id <=> component_id").select(F.col("doc_id").alias("_head"))
-    return docs.join(heads, docs["doc_id"].eqNullSafe(heads["_head"]), "left_semi")
+    """One document of each group of near duplicates stays, the oldest.
+
+    Ids may be null or repeated, so a row is known by its id and its text.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
+    keyed = docs.withColumn("_row", row)
+    heads = simhash_components(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=3, radius=2).where("doc_id = component_id")
+    return keyed.join(heads.select(F.col("doc_id").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

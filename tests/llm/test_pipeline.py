@@ -22,3 +22,10 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
     packed = corpus_pipeline.packing(spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == before
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_null_and_repeated_ids_keep_one_row_of_each_group(spark):
+    a, b, c, d = ("".join(f"{word}{i} " for i in range(200)) for word in ("river", "stone", "cloud", "grass"))
+    rows = [(None, a), (None, a), (None, a + " "), (None, b), (None, b + " "), (7, c), (7, c + " "), (7, d), (8, d)]
+    left = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in left) == sorted((i, t.strip()) for i, t in ((0, a), (0, b), (7, c), (7, d)))
