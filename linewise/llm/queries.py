@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from linewise.llm.bpe import encode, with_decoded
 from linewise.llm.exact import exact_groups
+from linewise.llm.hard_negatives import hard_negatives
 from linewise.llm.language_model import document_likelihoods
 from linewise.llm.neighbours import embedding_components
 from linewise.llm.packing import pack, token_pieces
+from linewise.llm.page_text import with_main_text
 from linewise.llm.passages import remove_repeated_passages
 from linewise.llm.quality import held_out, train_quality, with_quality
 from linewise.llm.simhash import simhash_components
 from linewise.llm.suffixes import remove_repeated_strings
+from linewise.llm.vector_codes import compress
 from linewise.sources.tables import read_table
 
 
@@ -79,3 +83,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector with its links of cosine 0.9 or more and its component."""
     return embedding_components(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return with_main_text(read_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen bytes for every vector, with their error for it and for its label."""
+    codes, books = compress(read_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2, keep=("label",))
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes["label"].eqNullSafe(labels["of"])).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh label is shifted, as noise that mining has to meet."""
+    vectors = read_table(spark, folder, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
