@@ -28,6 +28,7 @@ from linewise.sinks.kml import write_kml, write_kml_file, write_kml_files
 from linewise.sinks.text import write_key_value, write_keys, write_ordered_lines
 from linewise.sources import incidents as incident_source
 from linewise.sources import weather as weather_source
+from linewise.sources.landing import land_files
 from linewise.sources.tables import INCIDENT_LINES, PLACES, TEXT_LINES, WEATHER_LINES, read_table
 from linewise.sources.text import scan_lines, text_dedupe, text_scan_lines
 
@@ -35,20 +36,19 @@ from linewise.sources.text import scan_lines, text_dedupe, text_scan_lines
 def _load(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
     if args.format == "parquet":
         return read_table(spark, args.input, table)
-    lines = scan_lines(spark, args.input).withColumn("source_file", F.input_file_name())
-    if table == WEATHER_LINES:
-        return lines.withColumn("line_id", F.monotonically_increasing_id())
     if table == INCIDENT_LINES:
-        # Not the place in the file, but every line has its own number.
-        return lines.withColumn("line_no", F.monotonically_increasing_id())
-    return lines
+        return land_files(spark, args.input)
+    lines = scan_lines(spark, args.input).withColumn("source_file", F.input_file_name())
+    return lines.withColumn("line_id", F.monotonically_increasing_id()) if table == WEATHER_LINES else lines
+
+
+def _quarantine_path(args: argparse.Namespace) -> str:
+    return args.quarantine or f"{args.output.rstrip('/')}.malformed"
 
 
 def _quarantine(df: DataFrame, args: argparse.Namespace) -> None:
     if args.on_malformed == "drop":
-        path = args.quarantine or f"{args.output.rstrip('/')}.malformed"
-        refuse_existing(path)
-        df.write.parquet(path)
+        df.write.parquet(_quarantine_path(args))
 
 
 def run_text(spark, args, job: str) -> None:
@@ -110,6 +110,8 @@ def run_incidents(spark, args, job: str) -> None:
     elif job == "incident_parse":
         incident_source.incident_parse(lines).write.parquet(args.output)
         _quarantine(incident_source.incident_malformed(lines), args)
+    elif job == "incident_land_files":
+        lines.write.parquet(args.output)
     elif job == "incident_dedupe":
         incident_source.incident_dedupe(lines).write.parquet(args.output)
     elif job == "incident_malformed_lines":
@@ -123,9 +125,12 @@ RUNNERS: dict[str, Callable] = {
                                       "weather_malformed_lines")},
     **{name: run_incidents for name in ("offense_count", "radius_count", "radius_kml", "kml_sharded_export",
                                         "kml_by_offense", "kml_by_place", "incident_parse", "incident_dedupe",
-                                        "incident_malformed_lines")},
+                                        "incident_malformed_lines", "incident_land_files")},
 }
 
+# Jobs that write malformed lines to a quarantine.
+QUARANTINING = ("max_temperature", "min_temperature", "weather_parse", "offense_count", "radius_count", "radius_kml", "incident_parse")
+
 # Jobs that compare landing times, which raw files do not have.
 NEED_LANDING = ("text_dedupe", "weather_dedupe")
 
@@ -145,6 +150,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.format == "text" and args.job in NEED_LANDING:
         parser.error(f"{args.job} compares landing times and needs landed tables (--format parquet)")
+    if args.job == "incident_land_files" and args.format != "text":
+        parser.error("incident_land_files lands raw files (--format text)")
     spark = build_session(f"linewise-{args.job}")
+    if args.job in QUARANTINING and args.on_malformed == "drop":
+        refuse_existing(_quarantine_path(args))  # before anything is written
     RUNNERS[args.job](spark, args, args.job)
     return 0

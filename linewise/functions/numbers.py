@@ -36,6 +36,12 @@ def decimal_value(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("double"))
 
 
+def names_no_point(text: Column) -> Column:
+    """True for a coordinate written as exactly ``NaN`` or ``Infinity``, with
+    an optional sign and spaces around it."""
+    return text.rlike(r"^ *[+-]?(NaN|Infinity) *\z")
+
+
 def finite_decimal(text: Column) -> Column:
     """The text as a finite double when it is a decimal number, else NULL.
 

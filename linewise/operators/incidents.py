@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.geo import grid_cell, planar_distance_m
-from linewise.functions.numbers import calendar_date, clock_hour
+from linewise.functions.numbers import calendar_date, clock_hour, names_no_point
 from linewise.functions.strings import ascii_upper
 from linewise.operators.aggregates import count_by_key, labelled_total, merge_bucket, ranked_top
 from linewise.sources.incidents import (
@@ -116,13 +116,15 @@ def with_distance(df: DataFrame, center: tuple[float, float] = CENTER) -> DataFr
 
 def radius_candidates(lines: DataFrame, offense: str = RADIUS_OFFENSE) -> DataFrame:
     """Split lines tagged for the radius jobs: ``candidate`` (a non-header
-    record of the offense) and ``reason`` (why the job rejects the line)."""
+    record of the offense) and ``reason`` (why the job rejects the line).
+    Infinite points and NaN lie outside every radius but are no fault."""
     fields = incident_fields(lines, point=field(5) == offense)
+    is_number = lambda axis: F.col(f"{axis}_value").isNotNull() | F.coalesce(names_no_point(F.col(f"{axis}_text")), F.lit(False))
     non_header = ~F.col("header")
     record = non_header & (F.col("n_fields") >= MIN_FIELDS)
     candidate = record & F.coalesce(F.col("offense") == offense, F.lit(False))
     reason = (F.when(non_header & (F.col("n_fields") < MIN_FIELDS), F.lit(REASON_TOO_FEW_FIELDS))
-              .when(candidate & (F.col("x").isNull() | F.col("y").isNull()), F.lit(REASON_BAD_POINT)))
+              .when(candidate & ~(is_number("x") & is_number("y")), F.lit(REASON_BAD_POINT)))
     return fields.withColumn("candidate", candidate).withColumn("reason", reason)
 
 

@@ -51,7 +51,8 @@ def explode_chars(df: DataFrame, col: str = "line", *keep: str) -> DataFrame:
 def filter_ascii_letters(df: DataFrame, col: str = "ch") -> DataFrame:
     """Rows whose value is one ASCII letter a-z or A-Z (``é`` is not)."""
     value = F.col(col)
-    return df.where(value.rlike(r"^[a-zA-Z]\z") & (F.length(value) == 1))
+    # Longer values can sort between two letters, but have more than one byte.
+    return df.where((value.between("a", "z") | value.between("A", "Z")) & (F.octet_length(value) == 1))
 
 
 def filter_contains(df: DataFrame, col: str, needle: str) -> DataFrame:
@@ -183,7 +184,7 @@ TERMS_BROADCAST_LIMIT = 10_000
 _GRAM = 3
 
 
-def _grams(word: Column) -> Column:
+def grams(word: Column) -> Column:
     """Every distinct substring of length 0 to 3 of a (folded) word."""
     length = F.length(word)
 
@@ -218,7 +219,7 @@ def find_pattern_many(text_lines: DataFrame, terms: DataFrame,
     else:
         keyed_terms = folded_terms.withColumn("gram", F.substring("folded_term", 1, _GRAM))
         keyed_words = folded_words.select("word", "folded_word",
-                                          F.explode(_grams(F.col("folded_word"))).alias("gram"))
+                                          F.explode(grams(F.col("folded_word"))).alias("gram"))
         joined = (keyed_words.join(keyed_terms, "gram")
                   .where(F.col("folded_word").contains(F.col("folded_term"))))
     return joined.select("term_id", "word")

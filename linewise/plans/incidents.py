@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linewise.operators import incidents as ops
-from linewise.operators import kml
+from linewise.operators import hotspots, kml
 from linewise.operators import spatial
 from linewise.sources import incidents as source
 from linewise.sources.tables import INCIDENT_LINES, PLACES, read_table
@@ -321,3 +321,37 @@ def incident_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INCIDENT_DEDUPE_SQL = "SELECT DISTINCT source_file, line_no, line, ingested_at FROM incident_lines"
+
+
+def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.near_repeat_incidents(_lines(spark, folder))
+
+
+NEAR_REPEAT_INCIDENTS_SQL = f"""
+WITH i AS (
+  SELECT DISTINCT source_file, line_no, offense, x, y, TRY_CAST(date_text AS DATE) AS occurred_date
+  FROM ({_LOCATED_SQL}) l
+  WHERE regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date_text AS DATE) IS NOT NULL
+)
+SELECT a.source_file, a.line_no, a.offense, a.occurred_date, min(a.occurred_date - b.occurred_date)::INTEGER AS days_since
+FROM i a JOIN i b ON a.offense = b.offense AND b.occurred_date BETWEEN a.occurred_date - 14 AND a.occurred_date - 1
+ AND abs(a.x - b.x) < 700 AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) * 0.3048::DOUBLE <= 200
+GROUP BY ALL
+"""
+
+
+def hotspot_significance(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.hotspot_significance(_lines(spark, folder))
+
+
+HOTSPOT_SIGNIFICANCE_SQL = f"""
+WITH c AS ({INCIDENT_GRID_DENSITY_SQL}), s AS (
+  SELECT count(*)::DOUBLE AS cells, avg(n) AS m, stddev_pop(n) AS s FROM c
+), l AS (
+  SELECT a.cell_x, a.cell_y, a.n, sum(b.n)::BIGINT AS local_n, count(*)::DOUBLE AS w
+  FROM c a JOIN c b ON abs(a.cell_x::HUGEINT - b.cell_x) <= 1 AND abs(a.cell_y::HUGEINT - b.cell_y) <= 1 GROUP BY ALL
+)
+SELECT cell_x, cell_y, n, local_n,
+       CASE WHEN s > 0 AND w < cells THEN round((local_n - m * w) / (s * sqrt((cells * w - w * w) / (cells - 1))), 6) END AS z
+FROM l, s
+"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linewise.operators import search, vocabulary
 from linewise.operators import text as ops
+from linewise.session import fresh_dir
 from linewise.sources.tables import SEARCH_TERMS, TEXT_LINES, read_table
 from linewise.sources.text import text_dedupe as dedupe_lines
 from linewise.sources.text import text_scan_lines as scan_physical_lines
@@ -222,3 +224,54 @@ SELECT line_id, source_file, line_no, line, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY ingested_at, line_id) AS k
   FROM text_lines) WHERE k = 1
 """
+
+
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The search index as it was written for lookups of single words."""
+    path = fresh_dir(spark, "word-index")
+    search.write_word_index(_text(spark, folder), path)
+    return search.read_word_index(spark, path)
+
+
+WORD_INDEX_SQL = f"""
+SELECT word, source_file, list_sort(list(DISTINCT line_no)) AS line_nos FROM ({_TOKENS_SQL}) t GROUP BY word, source_file
+"""
+
+
+def pattern_index(spark: SparkSession, folder: str) -> DataFrame:
+    """All search terms answered from an index written without knowing them."""
+    path = fresh_dir(spark, "pattern-index")
+    search.write_pattern_index(_text(spark, folder), path)
+    return search.search_pattern_index(spark, path, read_table(spark, folder, SEARCH_TERMS))
+
+
+PATTERN_INDEX_SQL = f"""
+SELECT term_id, line_id, count(*)::INTEGER AS matches
+FROM ({_TOKENS_SQL}) t JOIN search_terms ON contains(
+  translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+  translate(term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+GROUP BY term_id, line_id
+"""
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return vocabulary.file_keywords(_text(spark, folder))
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH first AS (
+  SELECT line_id FROM text_lines QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY ingested_at, line_id) = 1
+), counts AS (
+  SELECT source_file, word, count(*)::BIGINT AS n FROM ({_TOKENS_SQL}) t SEMI JOIN first USING (line_id) GROUP BY source_file, word
+), scored AS (
+  SELECT source_file, word, n,
+         round(n * ln((SELECT count(DISTINCT source_file) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT source_file, (row_number() OVER (PARTITION BY source_file ORDER BY score DESC, word))::INTEGER AS rank, word, n, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def misspelled_words(spark: SparkSession, folder: str) -> DataFrame:
+    return vocabulary.misspelled_words(_text(spark, folder))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linewise.operators import climate
 from linewise.operators import weather as ops
 from linewise.sources import weather as source
 from linewise.sources.tables import WEATHER_LINES, read_table
@@ -238,3 +239,78 @@ SELECT line_id, source_file, line, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY source_file, line ORDER BY ingested_at, line_id) AS k
   FROM weather_lines) WHERE k = 1
 """
+
+
+def station_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.station_daily_summary(_lines(spark, folder))
+
+
+_DAY_SQL = "CASE WHEN regexp_full_match(day_text, '[0-9]{8}') THEN try_strptime(day_text, '%Y%m%d')::DATE END"
+
+STATION_DAILY_SUMMARY_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT body, station, {_DAY_SQL} AS day, CASE WHEN valid THEN temperature END AS t,
+    CASE WHEN regexp_full_match(substr(body, 94, 5), '[+-][0-9]{{4}}|[0-9]{{5}}') AND substr(body, 99, 1) IN ('0', '1', '4', '5', '9')
+         THEN nullif(substr(body, 94, 5)::INTEGER, 9999) END AS w,
+    CASE WHEN regexp_full_match(substr(body, 100, 5), '[0-9]{{5}}') AND substr(body, 105, 1) IN ('0', '1', '4', '5', '9')
+         THEN nullif(substr(body, 100, 5)::INTEGER, 99999) END AS p
+  FROM ({_DECODED_SQL}) x WHERE well_formed
+)
+SELECT station, day, count(t)::BIGINT AS readings, max(t) AS max_temperature, min(t) AS min_temperature,
+       avg(t) AS mean_temperature, avg(w) AS mean_dew_point, avg(p) AS mean_pressure
+FROM d WHERE day IS NOT NULL AND coalesce(t, w, p) IS NOT NULL GROUP BY station, day
+"""
+
+
+def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.heat_waves(_lines(spark, folder))
+
+
+HEAT_WAVES_SQL = f"""
+WITH d AS (
+  SELECT station, {_DAY_SQL} AS day, max(temperature) AS peak FROM ({_VALID_SQL}) v GROUP BY ALL HAVING day IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY peak) AS k, count(*) OVER (PARTITION BY station) AS n FROM d
+), t AS (
+  SELECT station, min(peak) AS threshold FROM r WHERE 10 * k >= 9 * n GROUP BY station
+), h AS (
+  SELECT station, day, peak, threshold, day - (row_number() OVER (PARTITION BY station ORDER BY day))::INTEGER AS run
+  FROM d JOIN t USING (station) WHERE peak > threshold
+)
+SELECT station, min(day) AS start_date, count(*)::INTEGER AS days, max(peak) AS peak_temperature, threshold
+FROM h GROUP BY station, run, threshold HAVING count(*) >= 2
+"""
+
+
+def station_breakpoints(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.station_breakpoints(_lines(spark, folder))
+
+
+def extreme_return_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.extreme_return_levels(_lines(spark, folder))
+
+
+def global_temperature_index(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.global_temperature_index(_lines(spark, folder))
+
+
+GLOBAL_TEMPERATURE_INDEX_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT body, station, year, month, temperature,
+         CASE WHEN regexp_full_match(substr(body, 29, 6), '[+-][0-9]+') THEN substr(body, 29, 6)::INTEGER END AS lat,
+         CASE WHEN regexp_full_match(substr(body, 35, 7), '[+-][0-9]+') THEN substr(body, 35, 7)::INTEGER END AS lon
+  FROM ({_VALID_SQL}) v
+), m AS (
+  SELECT station, lat, lon, year, month, avg(temperature) AS value FROM v
+  WHERE regexp_full_match(year, '[0-9]{{4}}') AND regexp_full_match(month, '0[1-9]|1[0-2]')
+    AND lat >= -90000 AND lat < 90000 AND lon BETWEEN -180000 AND 180000 GROUP BY ALL
+), n AS (
+  SELECT station, lat, lon, month, avg(value) AS normal FROM m WHERE year BETWEEN '1931' AND '1960' GROUP BY ALL
+), c AS (
+  SELECT year, month, floor(lat / 5000) AS r, floor(lon / 5000) AS c, avg(value - normal) AS d
+  FROM m JOIN n USING (station, lat, lon, month) GROUP BY ALL
+)
+SELECT year, month, count(*)::BIGINT AS cells,
+       round(sum(cos(radians(r * 5 + 2.5)) * d) / sum(cos(radians(r * 5 + 2.5))), 6) AS departure
+FROM c GROUP BY year, month
+"""

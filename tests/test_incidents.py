@@ -67,13 +67,13 @@ def test_boundary_point_is_outside(spark):
     (["X"], {"offense"}),
     (["n/a", "1", "", "", "AGGRAVATED ASSAULT"], {"radius", "kml"}),
     (["1354326.897", "411447.7828", "", "", "AGGRAVATED ASSAULT", "", "", "40.44", ""], {"kml"}),
-    (["NaN", "411447.7828", "", "", "AGGRAVATED ASSAULT"], {"radius", "kml"}),
+    (["NaN", "411447.7828", "", "", "AGGRAVATED ASSAULT"], set()),
+    ([" -Infinity", "1e999", "", "", "AGGRAVATED ASSAULT"], set()),
+    (["inf", "411447.7828", "", "", "AGGRAVATED ASSAULT"], {"radius", "kml"}),
+    (["1", "nan", "", "", "AGGRAVATED ASSAULT"], {"radius", "kml"}),
 ])
 def test_malformed_rows_fail_only_where_the_job_uses_them(spark, row, fails):
-    # NaN is not a finite decimal: the base rows leave it out so that only
-    # the added row can make a job fail.
-    clean = [r for r in ROWS if r[0] != "NaN"]
-    lines = incident_lines(spark, clean + [row])
+    lines = incident_lines(spark, [*ROWS, row])
     jobs = {
         "offense": lambda mode: ops.offense_count(lines, on_malformed=mode),
         "radius": lambda mode: ops.radius_count(lines, on_malformed=mode),
