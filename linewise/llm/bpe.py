@@ -8,8 +8,10 @@ one shuffle, are encoded there, and return to their blocks as ids.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,43 +38,84 @@ def _merges(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("word", pat_str=r"(?s).+", mergeable_ranks=read_ranks(path), special_tokens={})
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def _packed(sizes: Iterable[int], data: bytes) -> bytes:
+    """Items on end, after their number and their sizes."""
+    sizes = np.array(list(sizes), "<u4")
+    return len(sizes).to_bytes(4, "little") + sizes.tobytes() + data
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, bytes]:
+    begin = 4 + 4 * int.from_bytes(data[:4], "little")
+    return np.frombuffer(data[4:begin], "<u4"), data[begin:]
+
+
+def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, groups: int = 1024) -> DataFrame:
     """(doc_id, ids): the ids of every text, as an array of int.
 
     ``ranks`` is the path of the rank file on every machine.  Each match of
     ``pattern`` is encoded separately and no text is a special token.  Null
-    and empty texts have no ids.
+    and empty texts have no ids.  Every row gives one, with a null or
+    repeated doc_id too.  A task holds the distinct words of one of ``groups``
+    at a time; large corpora need more.
     """
-    table = word_blocks(docs, lambda: regex.compile(pattern).findall)
+    group = lambda words: np.fromiter((zlib.crc32(word.encode()) % groups for word in words), np.int64, len(words))
+    table = word_blocks(docs, lambda: regex.compile(pattern).findall, order=group)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = row["words"]
+                used, begin = np.unique(group(words), return_index=True)
+                parts = [words[i:j] for i, j in pairwise([*begin.tolist(), len(words)])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["block"]] * len(used), pa.int64()), pa.array(used),
+                     pa.array([_packed(map(len, part), "".join(part).encode()) for part in parts], pa.binary())], ["block", "part", "words"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = _merges(ranks).encode_ordinary
-        known: dict[str, bytes] = {}
+        merges, known, now = _merges(ranks).encode_ordinary, {}, None
         for batch in batches:
-            ids = []
-            for word in batch.column(2).to_pylist():
-                if word not in known:
-                    known[word] = np.array(merges(word), "<u4").tobytes()
-                ids.append(known[word])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["block", "place", "ids"])
-
-    # A word comes once from each block, and all its copies to one task.
-    words = table.select("block", F.posexplode("words").alias("place", "word")).repartition("word")
-    back = written(words.mapInArrow(encoded, "block long, place int, ids binary")
-                   .groupBy("block").agg(F.collect_list(F.struct("place", "ids")).alias("found")), "words")
+            out = []
+            for part, data in zip(batch["part"].to_pylist(), batch["words"]):
+                if part != now:
+                    known, now = {}, part
+                sizes, text = _unpacked(data.as_py())
+                text, ids = text.decode(), []
+                for begin, end in pairwise(np.cumsum([0, *sizes]).tolist()):
+                    word = text[begin:end]
+                    if word not in known:
+                        known[word] = np.array(merges(word), "<u4").tobytes()
+                    ids.append(known[word])
+                out.append(_packed((len(i) // 4 for i in ids), b"".join(ids)))
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], pa.array(out, pa.binary())], ["block", "part", "ids"])
+
+    # The copies of a word, one from each block, all come to one task, one group of words after the other.
+    words = table.select("block", "words").mapInArrow(dealt, "block long, part long, words binary").repartition("part").sortWithinPartitions("part")
+    back = written(words.mapInArrow(encoded, "block long, part long, ids binary")
+                   .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("found")), "words")
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row, found = {name: batch.column(name)[i].as_py() for name in PLACES}, batch.column("found")[i].values
-                word = np.zeros(0, object)
-                if found is not None:
-                    word = np.array(found.field("ids").to_pylist(), object)[np.argsort(found.field("place").to_numpy())]
-                names, ids = zip(*((doc, np.frombuffer(b"".join(word[at].tolist()), "<i4")) for doc, at in documents_of(row)))
-                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
-                    ["doc_id", "ids"])
+                row, found = {name: batch.column(name)[i].as_py() for name in PLACES}, batch.column("found")[i].as_py() or []
+                # The ids of all words on end, and where those of each word lie.
+                sizes, ids = zip(*(_unpacked(part["ids"]) for part in found)) if found else ((), ())
+                size, flat = np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64), np.frombuffer(b"".join(ids), "<i4")
+                begin = np.cumsum(size) - size
+                documents = documents_of(row)
+                while some := list(islice(documents, 200)):
+                    names, places = zip(*some)
+                    at = np.concatenate(places)
+                    n = size[at]
+                    ends = np.concatenate(([0], np.cumsum(n)))
+                    ids = flat[np.repeat(begin[at] - ends[:-1], n) + np.arange(ends[-1])]
+                    offsets = ends[np.cumsum([0, *map(len, places)])].astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))], ["doc_id", "ids"])
 
     return (table.drop("words").join(back, "block", "left")
             .select(*PLACES, "found").mapInArrow(joined, "doc_id long, ids array<int>"))
@@ -84,9 +127,9 @@ def with_decoded(encodings: DataFrame, ranks: str, name: str = "decoded") -> Dat
     The token-byte table is as small as the vocabulary, so it is joined on
     the map side.  An id that it lacks fails the job; no ids give no bytes.
     """
-    @F.pandas_udf("binary")
-    def decoded(ids):  # a pandas Series of arrays
-        tokens = {rank: token for token, rank in read_ranks(ranks).items()}
-        return ids.map(lambda row: b"".join([tokens[i] for i in row.tolist()]))
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
+        tokens = _tokens(ranks)
+        return pa.array([b"".join([tokens[i] for i in row.values.to_pylist()]) for row in ids], pa.binary())
 
     return encodings.withColumn(name, decoded("ids"))
