@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import incidents, kml, text, weather
+from linewise.operators.tiles import placed, region_tiles, write_region_tiles
 from linewise.session import build_session
 from linewise.sinks.files import refuse_existing
 from linewise.sinks.kml import write_kml, write_kml_file, write_kml_files
@@ -102,6 +103,11 @@ def run_incidents(spark, args, job: str) -> None:
         _quarantine(incident_source.incident_malformed(lines), args)
     elif job == "kml_sharded_export":
         write_kml(kml.radius_placemarks(lines, on_malformed=mode), args.output, shards=args.shards)
+    elif job == "kml_region_tiles":
+        placemarks = kml.radius_placemarks(lines)
+        write_region_tiles(region_tiles(placemarks), args.output)
+        off_globe = placed(placemarks).where("x is null").select("source_file", "line_no", "line", F.lit("off_globe").alias("reason"))
+        _quarantine(off_globe, args)
     elif job == "kml_by_offense":
         write_kml_files(kml.offense_placemarks(lines), args.output, key="offense")
     elif job == "kml_by_place":
@@ -124,12 +130,13 @@ RUNNERS: dict[str, Callable] = {
     **{name: run_weather for name in ("max_temperature", "min_temperature", "weather_parse", "weather_dedupe",
                                       "weather_malformed_lines")},
     **{name: run_incidents for name in ("offense_count", "radius_count", "radius_kml", "kml_sharded_export",
-                                        "kml_by_offense", "kml_by_place", "incident_parse", "incident_dedupe",
+                                        "kml_region_tiles", "kml_by_offense", "kml_by_place", "incident_parse", "incident_dedupe",
                                         "incident_malformed_lines", "incident_land_files")},
 }
 
 # Jobs that write malformed lines to a quarantine.
-QUARANTINING = ("max_temperature", "min_temperature", "weather_parse", "offense_count", "radius_count", "radius_kml", "incident_parse")
+QUARANTINING = ("max_temperature", "min_temperature", "weather_parse", "offense_count", "radius_count", "radius_kml",
+                "kml_region_tiles", "incident_parse")
 
 # Jobs that compare landing times, which raw files do not have.
 NEED_LANDING = ("text_dedupe", "weather_dedupe")

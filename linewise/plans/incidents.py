@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linewise.operators import incidents as ops
-from linewise.operators import hotspots, kml
+from linewise.operators import hotspots, kml, tiles
 from linewise.operators import spatial
 from linewise.sources import incidents as source
 from linewise.sources.tables import INCIDENT_LINES, PLACES, read_table
@@ -355,3 +355,7 @@ SELECT cell_x, cell_y, n, local_n,
        CASE WHEN s > 0 AND w < cells THEN round((local_n - m * w) / (s * sqrt((cells * w - w * w) / (cells - 1))), 6) END AS z
 FROM l, s
 """
+
+
+def kml_region_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    return tiles.kml_region_tiles(_lines(spark, folder))

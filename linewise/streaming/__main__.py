@@ -16,7 +16,7 @@ import sys
 
 from linewise.session import build_session
 from linewise.sources.tables import INCIDENT_LINES, TEXT_LINES, WEATHER_LINES
-from linewise.streaming import jobs
+from linewise.streaming import jobs, silence
 
 JOBS = {
     "word_count": (TEXT_LINES, jobs.start_word_count),
@@ -26,6 +26,7 @@ JOBS = {
     "offense_hourly": (INCIDENT_LINES, jobs.start_offense_hourly),
     "radius_alerts": (INCIDENT_LINES, jobs.start_radius_alerts),
     "radius_kml": (INCIDENT_LINES, jobs.start_radius_kml),
+    "silent_stations": (WEATHER_LINES, silence.start_silent_stations),
 }
 
 

@@ -81,6 +81,11 @@ def _start(df: DataFrame, checkpoint: str, name: str, *, mode: str = "append", s
     return writer.format("parquet").start(path)
 
 
+def start_batches(df: DataFrame, out: str, name: str, sink, available_now: bool = False) -> list[StreamingQuery]:
+    """Start a job whose ``sink(batch, number)`` writes below ``out``."""
+    return [_start(df, f"{out}/_checkpoints/{name}", name, sink=sink, available_now=available_now)]
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current rows of an update-mode table: per key, the newest batch's row."""
     if not exists(path):
