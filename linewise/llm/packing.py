@@ -6,7 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linewise.llm.steps import written
+from linewise.llm.steps import sliced, written
 
 END_ID = 0
-#: Words whose ids a task remembers at most.
-REMEMBERED = 2_000_000
+#: Bytes of words and their ids that a worker remembers, about.
+REMEMBERED = 1 << 25
 #: Symbols that often close a word; none begins a contraction.
 SYMBOLS = ".,;:!?|%&$*#"
 
@@ -33,7 +33,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.held = Tokenizer.from_file(path), {}, 0
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -50,13 +50,15 @@ class WordEncoder:
         # Only A-Z are folded here; special tokens are matched before folding.
         folded = [text if "<|" in text else text.encode().lower().decode() for text in texts]
         split = [text.replace("\n", " ").split(" ") for text in folded]
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
         new = {word for word in set().union(*split) if word not in self.known}
         ends = {}
         for word in new:
             stem = word.rstrip(SYMBOLS)
-            if len(stem) < len(word) and stem[-1:].isalpha():
+            # Some letters are taken apart into one and a mark, which would go with the symbols.
+            if len(stem) < len(word) and normalize("NFC", stem[-1:]).lower()[-1:].isalpha():
                 ends[word] = stem, word[len(stem):]
         single = [word for word in new.difference(ends).union(*ends.values()) if word not in self.known]
         letters = [w for w in single if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
@@ -65,6 +67,7 @@ class WordEncoder:
         self.known.update((word, self._encode(word)) for word in single if word not in self.known)
         for word, (stem, end) in ends.items():
             self.known[word] = self.known[stem] + self.known[end]
+        self.held += sum(120 + 2 * len(word) for word in new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _encode(self, text: str) -> bytes:
@@ -96,15 +99,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         encoder, step = word_encoder(tokenizer), 4 * capacity
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    ids += END_ID.to_bytes(4, "little")
-                    rows += [(doc, at // step, at // 4, len(ids[at:at + step]) // 4, zlib.crc32(ids[at:at + step]))
-                             for at in range(0, len(ids), step)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int32() if n == "piece" else pa.int64()) for n, c in zip(names, zip(*rows))], names)
+        for part in sliced(batches, 1 << 21):
+            rows = []
+            for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                ids += END_ID.to_bytes(4, "little")
+                rows += [(doc, at // step, at // 4, len(ids[at:at + step]) // 4, zlib.crc32(ids[at:at + step]))
+                         for at in range(0, len(ids), step)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int32() if n == "piece" else pa.int64()) for n, c in zip(names, zip(*rows))], names)
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

@@ -11,6 +11,7 @@ import re
 from html import unescape
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -194,8 +195,8 @@ def with_main_text(pages: DataFrame, name: str = "text") -> DataFrame:
     Null and empty pages, and those without text, have an empty one.  A
     column that already has the name is replaced; every row stays.
     """
-    @F.pandas_udf("string")
-    def extracted(pages):  # a pandas Series of str
-        return pages.map(main_text)
+    @F.arrow_udf("string")
+    def extracted(pages: pa.Array) -> pa.Array:
+        return pa.array([main_text(page.as_py()) for page in pages], pa.string())
 
     return pages.withColumn(name, extracted(F.coalesce(pages["html"], F.lit(""))))

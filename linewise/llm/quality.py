@@ -136,9 +136,9 @@ def with_quality(docs: DataFrame, model: AdditiveModel, name: str = "score") ->
 
     Null texts are scored as empty ones.
     """
-    @F.pandas_udf("double")
-    def scored(texts):  # a pandas Series of bytes
-        return type(texts)(model.score(np.array([text_features(t) for t in texts], float)), dtype=float)
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.array([text_features(t.as_py()) for t in texts], float).reshape(len(texts), -1)))
 
     return docs.withColumn(name, scored(F.coalesce(docs["text"], F.lit("")).cast("binary")))
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.steps import written
+from linewise.llm.steps import sliced, written
 
 #: Symbols hashed at a time; longer texts are read in overlapping pieces.
 PIECE = 1 << 22
@@ -88,7 +88,7 @@ def _anchors(texts: DataFrame, unit: Unit) -> DataFrame:
     """(anchor, text_key, runs): how often each text has each anchor."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in sliced(batches):
             anchors, keys, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if key not in seen:
@@ -107,7 +107,7 @@ def _segments(texts: DataFrame, unit: Unit) -> DataFrame:
     """(shard_key, segment, id, text_key, starts): the text of every run
     with a listed anchor; a segment repeated within its text comes once."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows: list[tuple] = []
             for row in batch.to_pylist():
                 parts = unit.split(row["bytes"])
@@ -217,7 +217,7 @@ def remove_repeats(docs: DataFrame, unit: Unit, later: Callable[[list[bytes], np
              .join(spans_of, ["id", "text_key"], "left"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for row in batch.to_pylist():
                 parts = unit.split(row["bytes"])

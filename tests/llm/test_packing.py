@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from linewise.llm.packing import best_fit, pack, token_pieces
+from linewise.llm.packing import SYMBOLS, WordEncoder, best_fit, pack, token_pieces
 
 WORDS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -48,3 +48,12 @@ def test_pieces_tile_documents_and_sequences(spark, sf001):
         assert end <= 2048
     assert len(sequences) <= sum(r.length for r in rows) / 2048 * 1.02 + 3
     assert pack(token_pieces(docs.limit(0), WORDS)).count() == 0
+
+
+def test_every_letter_before_a_closing_symbol_has_the_librarys_ids():
+    letters = [chr(i) for i in range(0x323B0) if chr(i).isalpha()]
+    encoder, library = WordEncoder(WORDS), Tokenizer.from_file(WORDS)
+    for begin in range(0, len(letters), 5000):
+        texts = [" ".join(letter + symbol for letter in letters[begin:begin + 5000]) for symbol in SYMBOLS]
+        want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.encode(texts) == want, begin
