@@ -16,7 +16,7 @@ from linewise.session import ensure_checkpoint_dir
 
 
 def exact_groups(docs: DataFrame, keep: str = "smallest", normalise: Callable[[Column], Column] | None = None,
-                 salts: int = 1024, prefix: int = 64) -> DataFrame:
+                 salts: int = 1024, prefix: int = 64, crowd: int = 1000) -> DataFrame:
     """One row per input row: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when their normalised bytes are identical; a null text
@@ -26,31 +26,36 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", normalise: Callable[[C
     gives no rows; columns besides doc_id and text are not looked at.
 
     Splitters are sampled from the first ``prefix`` characters and a hash of
-    the text, so the sample stays small however long the texts are.  A group
-    of copies is dealt to up to ``salts`` sorted runs by row, so one that
-    fills a third of the table is spread over many tasks; each run reports
-    one row, and the runs of a text are then combined by its SHA-256.
+    the text, so the sample stays small however long the texts are.  Copies
+    then follow each other, and every text is compared in full with the one
+    before it.  Only a text with more than ``crowd`` copies (in tables of over
+    100 million rows, more than a hundred thousandth of them) is dealt to up
+    to ``salts`` sorted runs, since it might fill a third of the table; their
+    first rows are compared once more.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     best, order = (F.max, F.desc_nulls_last) if keep == "largest" else (F.min, F.asc_nulls_last)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", (normalise(text) if normalise else text).alias("text"))
-    rows = rows.select("doc_id", "text", F.substring("text", 1, prefix).alias("head"), F.xxhash64("text").alias("hash"),
-                       F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("run"))
+    rows = docs.select("doc_id", (normalise(text) if normalise else text).alias("text")).withColumn("hash", F.xxhash64("text"))
+    copies = rows.groupBy("hash").agg(F.count("*").alias("copies"))
+    # At most 100,000 of these, whatever the table's size.
+    crowds = copies.where(F.col("copies") > max(crowd, docs.count() // 100_000)).select("hash", F.lit(salts).alias("runs"))
+    rows = rows.join(F.broadcast(crowds), "hash", "left").select(
+        "doc_id", "text", F.substring("text", 1, prefix).alias("head"), "hash",
+        F.coalesce(F.pmod(F.xxhash64("doc_id"), "runs"), F.lit(-1)).alias("run"))
     equal = Window.partitionBy("head", "hash", "run", "text")
-    runs = (rows.repartitionByRange("head", "hash", "run")
-            .select("doc_id", "run", F.sha2("text", 256).alias("text_sha256"),
-                    F.row_number().over(equal.orderBy(order("doc_id"))).alias("place"),
-                    F.count("*").over(equal).alias("members"))
-            .checkpoint())
-    groups = Window.partitionBy("text_sha256")
-    heads = (runs.where("place = 1")
-             .select("text_sha256", "run", best("doc_id").over(groups).alias("keep_id"),
-                     F.sum("members").over(groups).alias("group_size"),
-                     F.row_number().over(groups.orderBy(order("doc_id"))).alias("head_place")))
-    return (runs.join(heads, ["text_sha256", "run"])
-            .select("doc_id", "keep_id", "group_size",
-                    ((F.col("place") == 1) & (F.col("head_place") == 1)).alias("kept"), "text_sha256"))
+    found = (rows.repartitionByRange("head", "hash", "run")
+             .select("doc_id", "run", best("doc_id").over(equal).alias("keep_id"), F.count("*").over(equal).alias("group_size"),
+                     F.row_number().over(equal.orderBy(order("doc_id"))).alias("place"), F.sha2("text", 256).alias("text_sha256"))
+             .checkpoint())
+    whole = found.where("run < 0").select("doc_id", "keep_id", "group_size", (F.col("place") == 1).alias("kept"), "text_sha256")
+    group = Window.partitionBy("text_sha256")
+    heads = (found.where("run >= 0 and place = 1")
+             .select("text_sha256", "run", best("keep_id").over(group).alias("keep_id"), F.sum("group_size").over(group).alias("group_size"),
+                     F.row_number().over(group.orderBy(order("doc_id"))).alias("head")))
+    dealt = (found.where("run >= 0").drop("keep_id", "group_size").join(heads, ["text_sha256", "run"])
+             .select("doc_id", "keep_id", "group_size", ((F.col("place") == 1) & (F.col("head") == 1)).alias("kept"), "text_sha256"))
+    return whole.unionByName(dealt)
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:

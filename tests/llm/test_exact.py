@@ -12,14 +12,15 @@ from linewise.llm.exact import drop_exact_duplicates, exact_groups
 SCHEMA = "doc_id long, text string, text_sha256 string, keep_id int"
 
 
+@pytest.mark.parametrize("crowd", [1000, 30])  # sorted side by side, and with the commonest texts dealt out
 @pytest.mark.parametrize("keep,best", [("smallest", min), ("largest", max)])
-def test_groups_match_plain_grouping(spark, keep, best):
+def test_groups_match_plain_grouping(spark, keep, best, crowd):
     texts = ["a", "a ", "", None, "b" * 50_000, "b" * 50_000 + "c", "é", "é"]
     rows = [(i, texts[i * i % 8], "x", 1) for i in range(200)]
     want = defaultdict(list)
     for i, t, *_ in rows:
         want[t or ""].append(i)
-    got = exact_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), keep, salts=4).collect()
+    got = exact_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), keep, salts=4, crowd=crowd).collect()
     assert len(got) == 200
     for row in got:
         text = rows[row.doc_id][1] or ""
