@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linewise.llm.recurrent import WORDS, log_likelihoods, new_model, train
@@ -44,6 +44,7 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
     whose crc32(doc_id) mod ``folds`` is ``fold`` are held out: nothing is
     learnt from them.  Tokens are the words of a text, A-Z lower-cased and
     split at ASCII white space, and one end; null texts have the end alone.
+    Every row is scored, with a null or repeated doc_id too.
 
     Word counts cover all training texts.  The recurrent model reads each of
     them once: they are dealt over ``rounds`` rounds, in each of which every
@@ -63,15 +64,13 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
                 yield pa.RecordBatch.from_arrays([pa.array([row["block"]] * len(n), pa.int64()), pa.array(np.arange(len(n), dtype=np.int32)),
                                                   pa.array(row["words"], pa.string()), pa.array(n)], ["block", "place", "word", "n"])
 
-    same = Window.partitionBy("word")
-    words = written(blocks.mapInArrow(counted, "block long, place int, word string, n long")
-                    .select("block", "place", "word", F.sum("n").over(same).alias("c"),
-                            (F.row_number().over(same.orderBy("block")) == 1).alias("once")), "words")
+    words = written(blocks.mapInArrow(counted, "block long, place int, word string, n long"), "words")
+    totals = written(words.groupBy("word").agg(F.sum("n").alias("c")), "totals")
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(out(None)))
     ends = docs.where(~held).count()
-    distinct = words.where("once and c > 0")
+    distinct = totals.where("c > 0")
     common = distinct.orderBy(F.desc("c"), "word").limit(WORDS - 1).select("word", "c").toArrow()
-    top = common.append_column("symbol", pa.array(np.arange(1, common.num_rows + 1), pa.int32())).drop_columns(["c"])
+    top = common.append_column("symbol", pa.array(np.arange(1, common.num_rows + 1), pa.int32()))
     top = F.broadcast(docs.sparkSession.createDataFrame(top))
     kinds = (distinct.join(top, "word", "left_anti").groupBy(F.expr(KIND).alias("kind"))
              .agg(F.sum("c").alias("n"), F.count("*").alias("v")).collect())
@@ -82,8 +81,12 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
     for r in kinds:
         counts[WORDS + r.kind], rare[r.kind] = r.n, r.n + r.v + 1
 
-    found = (words.join(top, "word", "left").groupBy("block")
-             .agg(F.collect_list(F.struct("place", "c", F.coalesce("symbol", F.expr(f"{WORDS} + {KIND}")).cast("int").alias("symbol"))).alias("found")))
+    # Frequent words, which stand in every block, are known on the map side; only rare ones are shuffled.
+    known = words.join(top, "word", "left").select("block", "place", "word", "c", "symbol")
+    others = (known.where("symbol is null").drop("c").join(totals, "word")
+              .select("block", "place", "word", "c", F.expr(f"{WORDS} + {KIND}").cast("int").alias("symbol")))
+    found = (known.where("symbol is not null").unionByName(others).groupBy("block")
+             .agg(F.collect_list(F.struct("place", "c", "symbol")).alias("found")))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = lambda c: np.log10((c + 1) / (tokens + variety + 1))
@@ -129,9 +132,9 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
         weights = _averaged(written(lesson.mapInArrow(trained(model), "task int, n long, weights binary"), "weights"))
         model = unpacked(weights.weights) if weights else model
 
-    @F.pandas_udf("double")
-    def scored(symbols):  # a pandas Series of bytes
-        return type(symbols)(log_likelihoods(model, [np.frombuffer(s, "<u2") for s in symbols]) / np.log(10), dtype=float)
+    @F.arrow_udf("double")
+    def scored(symbols: pa.Array) -> pa.Array:
+        return pa.array(log_likelihoods(model, [np.frombuffer(s.as_buffer(), "<u2") for s in symbols]) / np.log(10))
 
     return texts.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
                         (scored("symbols") + F.col("rare_score")).alias("score"))

@@ -138,12 +138,15 @@ def gradients(model: dict, symbols: np.ndarray, targets: np.ndarray, state: np.n
     return grads, -float(score.sum()), state
 
 
-def train(model: dict, texts: list[np.ndarray], streams: int = 64, window: int = 16, rate: float = 0.004) -> dict:
+def train(model: dict, texts: list[np.ndarray], streams: int | None = None, window: int = 16) -> dict:
     """Truncated backpropagation over the texts, laid end to end in streams.
 
-    The first texts follow the last until all streams are equally long.
+    The first texts follow the last until all streams are equally long.  Long
+    texts are read in more ``streams``, so that updates are fewer, and larger.
     """
     flat = np.concatenate([np.zeros(1, np.int64), *texts]).astype(np.int64)
+    streams = streams or min(max(len(flat) // 2000, 128), 512)
+    rate = 0.0008 * streams ** 0.5
     streams = min(streams, max(1, (len(flat) - 1) // window))
     length = -(-(len(flat) - 1) // streams)
     flat = np.concatenate((flat, flat[1:streams * length + 2 - len(flat)]))
