@@ -20,10 +20,19 @@ from linewise.session import fresh_dir
 from linewise.sources.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``docs`` has."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model scores below 0.7 go."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id"), folds=4))
-    return with_quality(docs, train_quality(docs, labels), "_quality").where("_quality >= 0.7").drop("_quality")
+    score = unused(docs, "quality")
+    return with_quality(docs, train_quality(docs, labels), score).where(F.col(score) >= 0.7).drop(score)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +46,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Ids may be null or repeated, so a row is known by its id and its text.
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
-    keyed = docs.withColumn("_row", row)
-    heads = simhash_components(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=3, radius=2).where("doc_id = component_id")
-    return keyed.join(heads.select(F.col("doc_id").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    name = unused(docs, "row")
+    keyed = docs.withColumn(name, row)
+    heads = simhash_components(keyed.select(F.col(name).alias("doc_id"), "text"), shingle=3, radius=2).where("doc_id = component_id")
+    return keyed.join(heads.select(F.col("doc_id").alias(name)), name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +61,10 @@ def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     left = remove_repeated_strings(docs, size=100).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), whole_characters("kept").alias("_kept"))
-    keyed = docs.withColumn("_own", F.xxhash64(F.coalesce("text", F.lit(""))))
-    joined = keyed.join(left, keyed["doc_id"].eqNullSafe(left["_id"]) & (keyed["_own"] == left["_key"]))
-    new = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    own = unused(docs, "own")
+    keyed = docs.withColumn(own, F.xxhash64(F.coalesce("text", F.lit(""))))
+    joined = keyed.join(left, keyed["doc_id"].eqNullSafe(left["_id"]) & (keyed[own] == left["_key"]))
+    new = {"text": left["_kept"], "n_chars": F.length(left["_kept"]).cast(dict(docs.dtypes).get("n_chars", "long"))}
     return joined.select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
 
 
