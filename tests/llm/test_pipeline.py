@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def test_stages_keep_columns_and_clean_documents(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("kept", F.lit(1)).withColumn("id", F.lit("x"))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumns(
+        {name: F.lit("x") for name in ("kept", "id", "quality", "_row", "own", "_kept", "_key")})
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     columns, before = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
