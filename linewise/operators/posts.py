@@ -20,9 +20,13 @@ def _centre(cell: str, side: float) -> Column:
     return F.col(cell) * F.lit(side) + F.lit(side / 2)
 
 
-def _moved(cells: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
-    """A row for each of the ``steps`` from a row's cell (cx, cy) to that of a post (i, j)."""
-    moves = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in steps])
+def _moves(steps: list[tuple[int, int]]) -> Column:
+    """The steps as one expression; hundreds of separate ones take seconds to build."""
+    return F.expr(f"array({', '.join(f'struct({i}L as i, {j}L as j)' for i, j in steps)})")
+
+
+def _moved(cells: DataFrame, moves: Column) -> DataFrame:
+    """A row for each of the ``moves`` from a row's cell (cx, cy) to that of a post (i, j)."""
     others = [name for name in cells.columns if name not in ("cx", "cy")]
     return cells.select("cx", "cy", *others, F.explode(moves).alias("o")).select(
         *others, (F.col("cx") + F.col("o.i")).alias("i"), (F.col("cy") + F.col("o.j")).alias("j"))
@@ -56,15 +60,16 @@ def patrol_posts(lines: DataFrame, posts: int = 20, offense: str = RADIUS_OFFENS
                 sure.append((i, j))
             elif near < radius_m + 0.01:
                 rim.append((i, j))
+    to_rim, to_sure = _moves(rim), _moves(sure) if sure else None
 
     def covers(x: Column, y: Column) -> Column:
         return planar_distance_m(x, y, F.col("x"), F.col("y")) < F.lit(float(radius_m))
 
     def counted(some: DataFrame) -> DataFrame:
         """(i, j, n): the incidents among ``some`` points that each post covers."""
-        tried = _moved(some, rim).where(covers(_centre("i", side), _centre("j", side))).select("n", "i", "j")
-        if sure:
-            tried = tried.unionByName(_moved(some.groupBy("cx", "cy").agg(F.sum("n").alias("n")), sure))
+        tried = _moved(some, to_rim).where(covers(_centre("i", side), _centre("j", side))).select("n", "i", "j")
+        if to_sure is not None:
+            tried = tried.unionByName(_moved(some.groupBy("cx", "cy").agg(F.sum("n").alias("n")), to_sure))
         return tried.groupBy("i", "j").agg(F.sum("n").alias("n"))
 
     gains = counted(points).checkpoint()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linewise.operators import incidents as ops
-from linewise.operators import hotspots, kml, tiles
+from linewise.operators import hotspots, kml, map_fit, posts, scan, tiles
 from linewise.operators import spatial
 from linewise.sources import incidents as source
 from linewise.sources.tables import INCIDENT_LINES, PLACES, read_table
@@ -359,3 +359,15 @@ FROM l, s
 
 def kml_region_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return tiles.kml_region_tiles(_lines(spark, folder))
+
+
+def patrol_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return posts.patrol_posts(_lines(spark, folder))
+
+
+def misplaced_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return map_fit.misplaced_incidents(_lines(spark, folder))
+
+
+def incident_scan_statistic(spark: SparkSession, folder: str) -> DataFrame:
+    return scan.incident_scan_statistic(_lines(spark, folder))
