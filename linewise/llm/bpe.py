@@ -43,15 +43,25 @@ def _tokens(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
+def _planes(numbers: bytes) -> bytes:
+    """Unsigned 32-bit numbers with their lowest bytes first, then the next
+    ones: small numbers end in zeros, which shuffles and files store in little room."""
+    return np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> bytes:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
+
+
 def _packed(sizes: Iterable[int], data: bytes) -> bytes:
     """Items on end, after their number and their sizes."""
     sizes = np.array(list(sizes), "<u4")
-    return len(sizes).to_bytes(4, "little") + sizes.tobytes() + data
+    return len(sizes).to_bytes(4, "little") + _planes(sizes.tobytes()) + data
 
 
 def _unpacked(data: bytes) -> tuple[np.ndarray, bytes]:
     begin = 4 + 4 * int.from_bytes(data[:4], "little")
-    return np.frombuffer(data[4:begin], "<u4"), data[begin:]
+    return np.frombuffer(_numbers(data[4:begin]), "<u4"), data[begin:]
 
 
 def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, groups: int = 1024) -> DataFrame:
@@ -90,13 +100,13 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, groups: int = 10
                     if word not in known:
                         known[word] = np.array(merges(word), "<u4").tobytes()
                     ids.append(known[word])
-                out.append(_packed((len(i) // 4 for i in ids), b"".join(ids)))
+                out.append(_packed((len(i) // 4 for i in ids), _planes(b"".join(ids))))
             yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], pa.array(out, pa.binary())], ["block", "part", "ids"])
 
     # The copies of a word, one from each block, all come to one task, one group of words after the other.
     words = table.select("block", "words").mapInArrow(dealt, "block long, part long, words binary").repartition("part").sortWithinPartitions("part")
-    back = written(words.mapInArrow(encoded, "block long, part long, ids binary")
-                   .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("found")), "words")
+    back = (written(words.mapInArrow(encoded, "block long, part long, ids binary"), "words")
+            .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("found")))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +114,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, groups: int = 10
                 row, found = {name: batch.column(name)[i].as_py() for name in PLACES}, batch.column("found")[i].as_py() or []
                 # The ids of all words on end, and where those of each word lie.
                 sizes, ids = zip(*(_unpacked(part["ids"]) for part in found)) if found else ((), ())
-                size, flat = np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64), np.frombuffer(b"".join(ids), "<i4")
+                size, flat = np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64), np.frombuffer(b"".join(map(_numbers, ids)), "<i4")
                 begin = np.cumsum(size) - size
                 documents = documents_of(row)
                 while some := list(islice(documents, 200)):
