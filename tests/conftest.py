@@ -48,3 +48,19 @@ def odd(data_dir) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="linewise-out-")
+
+
+@pytest.fixture()
+def checkpoint_plans(spark, monkeypatch) -> list[str]:
+    """Fills with the plan of each checkpoint as it ran."""
+    plans: list[str] = []
+    frame = type(spark.range(1))
+    original = frame.checkpoint
+
+    def checkpoint(df, *args, **kwargs):
+        done = original(df, *args, **kwargs)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    return plans

@@ -264,6 +264,14 @@ def test_assault_clusters_match_union_find(spark, data_dir, folder_name):
         assert got[key][1] == pytest.approx(cx, rel=1e-9) and got[key][2] == pytest.approx(cy, rel=1e-9)
 
 
+def test_assault_clusters_send_no_table_through_the_driver(spark, sf001, checkpoint_plans):
+    clusters = spatial.assault_clusters(read_table(spark, sf001, "incident_lines"))
+    assert clusters.collect()
+    plans = [*checkpoint_plans, clusters._jdf.queryExecution().executedPlan().toString()]
+    assert sum("SortMergeJoin" in plan for plan in plans) > 3
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
 def test_distinct_locations_approx_within_three_percent(spark, data_dir, folder_name):
     sf001 = f"{data_dir}/{folder_name}"
