@@ -39,6 +39,9 @@ def near_repeat_incidents(lines: DataFrame, within_m: float = 200.0, within_days
     alone: only points whose own cell had no incident the day before are
     compared with points around them, and only for later days than the one
     already found.
+
+    All joins are merge joins: the size of tables made from compressed text
+    is guessed far too small, and whole ones would be broadcast by the driver.
     """
     dated = (located(lines).withColumn("occurred_date", calendar_date(F.col("date_text"))).where("occurred_date is not null")
              .select("source_file", "line_no", "offense", "occurred_date", "x", "y").dropDuplicates(["source_file", "line_no"]))
@@ -53,7 +56,7 @@ def near_repeat_incidents(lines: DataFrame, within_m: float = 200.0, within_days
     days = points.select(*cell, "occurred_date").distinct().select(*cell, "occurred_date", before.alias("before"))
     own = F.datediff("occurred_date", "before")
     central = (F.abs("x") < FARTHEST) & (F.abs("y") < FARTHEST)
-    known = points.join(days, [*cell, "occurred_date"]).select(
+    known = points.join(days.hint("merge"), [*cell, "occurred_date"]).select(
         *spot, F.when(central & (own <= within_days), own).alias("own")).checkpoint()
 
     # Neighbours within reach lie at most one wide cell and one span of days away.
@@ -64,13 +67,13 @@ def near_repeat_incidents(lines: DataFrame, within_m: float = 200.0, within_days
                          (F.col("span") - F.col("back")).alias("span"))
     others = placed(points.select(*spot)).select("offense", F.col("occurred_date").alias("day2"), F.col("x").alias("x2"), F.col("y").alias("y2"), "wx", "wy", "span")
     gap = F.datediff("occurred_date", "day2")
-    near = (open_.join(others, ["offense", "wx", "wy", "span"])
+    near = (open_.join(others.hint("merge"), ["offense", "wx", "wy", "span"])
             .where((gap >= 1) & (gap < F.coalesce("own", F.lit(within_days + 1)))
                    & (planar_distance_m(F.col("x"), F.col("y"), F.col("x2"), F.col("y2")) <= F.lit(float(within_m))))
             .groupBy(*spot).agg(F.min(gap).alias("found")))
-    repeats = (known.join(near, spot, "left").select(*spot, F.coalesce("found", "own").alias("days_since"))
+    repeats = (known.join(near.hint("merge"), spot, "left").select(*spot, F.coalesce("found", "own").alias("days_since"))
                .where("days_since is not null"))
-    return dated.join(repeats, spot).select("source_file", "line_no", "offense", "occurred_date", "days_since")
+    return dated.join(repeats.hint("merge"), spot).select("source_file", "line_no", "offense", "occurred_date", "days_since")
 
 
 def hotspot_significance(lines: DataFrame, cell_ft: float = GRID_CELL_FT) -> DataFrame:

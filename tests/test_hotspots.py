@@ -33,6 +33,14 @@ def test_near_repeats_match_all_pairs(spark):
     assert len(want) > 300 and got == want
 
 
+def test_near_repeats_send_no_table_through_the_driver(spark, sf001, checkpoint_plans):
+    repeats = near_repeat_incidents(spark.read.parquet(f"{sf001}/incident_lines.parquet"))
+    assert repeats.collect()
+    plans = [*checkpoint_plans, repeats._jdf.queryExecution().executedPlan().toString()]
+    assert sum(plan.count("SortMergeJoin") for plan in plans) > 3
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_even_counts_have_no_score(spark):
     day = datetime.date(2021, 1, 1)
     rows = hotspot_significance(_lines(spark, [(500.0, 500.0, "A", day), (9500.0, 500.0, "A", day), (1e300, 1e300, "A", day)] * 17)).collect()
