@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from linewise.functions.strings import ascii_lower, tokenize
 from linewise.operators.text import grams
+from linewise.sources.staging import computed_once
 from linewise.sources.text import with_text
 
 BUCKETS = 64
 GRAM = 3
+# A search deals the postings it reads over tasks of about this many, and the
+# lines of each word over up to PARTS of them.
+TASK_POSTINGS = 500_000
+PARTS = 64
 
 
 def _bucket(key: Column | str, buckets: int) -> Column:
@@ -54,6 +59,23 @@ def look_up_word(spark: SparkSession, path: str, word: str, buckets: int = BUCKE
     return spark.read.schema(schema).parquet(path).where((F.col("bucket") == bucket) & (F.col("word") == word)).drop("bucket")
 
 
+def _words_of_lines(text_lines: DataFrame) -> DataFrame:
+    """(line_id, word, matches): the words of each row, A-Z in lower case, and
+    how often it holds them.
+
+    Equal words lie side by side in the sorted words of a row, so they are
+    counted there and no task keeps a table of all words of its lines.
+    """
+    text = with_text(text_lines).select("line_id", "text")
+    lines = computed_once(text, {"words": F.sort_array(tokenize(ascii_lower(F.col("text"))))}).where(F.size("words") > 0)
+    lines = computed_once(lines, {"starts": F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1),
+        lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))})
+    each = lines.select("line_id", "words", "starts", F.posexplode("starts").alias("n", "start"))
+    end = F.coalesce(F.get("starts", F.col("n") + 1), F.size("words"))
+    return each.select("line_id", F.get("words", F.col("start")).alias("word"), (end - F.col("start")).alias("matches"))
+
+
 def write_pattern_index(text_lines: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """An index of the stored lines that finds any piece of a word.
 
@@ -61,9 +83,8 @@ def write_pattern_index(text_lines: DataFrame, path: str, buckets: int = BUCKETS
     and how often; ``grams`` has for each sequence of up to three characters
     the words that hold it, by their hash.
     """
-    words = with_text(text_lines).select("line_id", F.explode(tokenize(ascii_lower(F.col("text")))).alias("word"))
-    postings = words.groupBy("word", "line_id").agg(F.count("*").cast("int").alias("matches"))
-    _write(postings.select(F.xxhash64("word").alias("key"), "word", "line_id", "matches"), "key", f"{path}/postings", buckets)
+    postings = _words_of_lines(text_lines).select(F.xxhash64("word").alias("key"), "line_id", "word", "matches")
+    _write(postings, "key", f"{path}/postings", buckets)
     known = text_lines.sparkSession.read.parquet(f"{path}/postings").select("key", "word").distinct()
     _write(known.select(F.explode(grams(F.col("word"))).alias("gram"), "key"), "gram", f"{path}/grams", buckets)
 
@@ -75,6 +96,10 @@ def search_pattern_index(spark: SparkSession, path: str, terms: DataFrame, bucke
     A-Z.  A term's first characters lead to the words that may hold it, and
     only the buckets of those are read, in which the whole term is looked
     for.  The empty term leads to all words; a term with a separator to none.
+
+    The lines of a frequent word are dealt over several tasks, and there are
+    as many tasks as the postings read need, so that a task's memory does not
+    grow with the corpus.
     """
     def within(name: str, schema: str, keys: DataFrame) -> DataFrame:
         # No more numbers than there are buckets come back.
@@ -86,5 +111,14 @@ def search_pattern_index(spark: SparkSession, path: str, terms: DataFrame, bucke
     candidates = folded.join(found, "gram").select("term_id", "term", "key")
     postings = within("postings", "key long, word string, line_id long, matches int, bucket int",
                       candidates.select(_bucket("key", buckets).alias("bucket")))
-    return (candidates.join(postings, "key").where(F.col("word").contains(F.col("term")))
-            .groupBy("term_id", "line_id").agg(F.sum("matches").cast("int").alias("matches")))
+    tasks = 1 + postings.count() // TASK_POSTINGS
+    parts = min(tasks, PARTS)
+    dealt = postings.withColumn("part", F.pmod(F.xxhash64("line_id"), F.lit(parts)).cast("int"))
+    wanted = candidates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    if tasks > 1:  # a stated number also keeps small shuffles from being merged into large tasks
+        dealt = dealt.repartition(tasks, "key", "part")
+    found = (dealt.join(wanted.hint("merge"), ["key", "part"]).where(F.col("word").contains(F.col("term")))
+             .select("term_id", "line_id", "matches"))
+    if tasks > 1:
+        found = found.repartition(tasks, "term_id", "line_id")
+    return found.groupBy("term_id", "line_id").agg(F.sum("matches").cast("int").alias("matches"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from linewise.operators import search
 from linewise.operators.search import (
     look_up_word,
     read_word_index,
@@ -52,3 +54,19 @@ def test_one_term_reads_few_buckets(spark, scratch, sf001, term):
     assert sorted((r.line_id, r.matches) for r in found.collect()) == sorted(
         (r.line_id, r.matches) for r in find_pattern_lines(lines, term).collect())
     assert _plan(found).count("PartitionFilters: [bucket") + _plan(found).count("LocalTableScan <empty>") > 0
+
+
+def test_lines_of_a_frequent_word_are_dealt_over_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "TASK_POSTINGS", 500, raising=False)
+    lines = spark.range(4000).select(F.col("id").alias("line_id"), F.lit("a").alias("source_file"), F.lit(2).alias("line_no"),
+                                     F.concat(F.lit("The other the w"), F.col("id") % 7).alias("line"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_pattern_index(lines, f"{scratch}/index", buckets=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(f"{scratch}/index/postings").where("word = 'the'")
+    assert stored.count() == 4000 and stored.select(F.input_file_name()).distinct().count() > 1
+    terms = spark.createDataFrame([(1, "THE"), (2, "w3"), (3, "")], "term_id long, term string")
+    got = search_pattern_index(spark, f"{scratch}/index", terms, buckets=4).groupBy("term_id", "matches").count().collect()
+    assert sorted(map(tuple, got)) == [(1, 3, 4000), (2, 1, 571), (3, 4, 4000)]
