@@ -1,27 +1,26 @@
-"""Byte-level BPE ids of whole corpora, each distinct word encoded once.
+"""Byte-level BPE ids of whole corpora.
 
-Documents are cut into blocks.  A block keeps its distinct words and, for
-every document, which of them stands where.  The words of all blocks meet in
-one shuffle, are encoded there, and return to their blocks as ids.
+The words of all texts are counted first.  Frequent ones are encoded once and
+shared with every task; rare ones are encoded where they stand, so no text and
+no word list has to be stored or sent between tasks.
 """
 
 from __future__ import annotations
 
 import base64
-import zlib
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.steps import written
-from linewise.llm.word_blocks import PLACES, documents_of, word_blocks
+from linewise.llm.steps import sliced, written
 
 #: How published byte-level vocabularies of this kind split text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,96 +38,75 @@ def _merges(path: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=1)
-def _tokens(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+def _tokens(path: str) -> pa.Array:
+    """The bytes of every id, at its place."""
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens, default=-1) + 1)], pa.binary())
 
 
-def _planes(numbers: bytes) -> bytes:
-    """Unsigned 32-bit numbers with their lowest bytes first, then the next
-    ones: small numbers end in zeros, which shuffles and files store in little room."""
-    return np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes()
+class _Known(dict):
+    """Ids of frequent words, as bytes; other words are encoded when asked for."""
 
+    def __init__(self, words: pa.Table, ranks: str):
+        super().__init__(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+        self.merges = _merges(ranks).encode_ordinary
 
-def _numbers(planes: bytes) -> bytes:
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
+    def __missing__(self, word: str) -> bytes:
+        return np.array(self.merges(word), "<i4").tobytes()
 
 
-def _packed(sizes: Iterable[int], data: bytes) -> bytes:
-    """Items on end, after their number and their sizes."""
-    sizes = np.array(list(sizes), "<u4")
-    return len(sizes).to_bytes(4, "little") + _planes(sizes.tobytes()) + data
+def frequent_words(docs: DataFrame, ranks: str, pattern: str = PATTERN, share: int = 1 << 20, longest: int = 64) -> DataFrame:
+    """(word, ids): the words that make up at least one in ``share`` of all
+    counted words, and their ids as bytes.
 
+    There are at most ``share`` of them, so they fit every machine.  Tasks
+    count no words that they met once or that are over ``longest`` characters.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, counts = regex.compile(pattern).findall, Counter()
+
+        def met() -> pa.RecordBatch:
+            often = {word: n for word, n in counts.items() if n > 1 and len(word) <= longest}
+            counts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(often.keys(), pa.string()), pa.array(often.values(), pa.int64())], ["word", "n"])
+
+        for batch in sliced(batches):
+            for text in batch.column(0):
+                counts.update(split(text.as_py()))
+                if len(counts) > 1 << 19:
+                    yield met()
+        yield met()
 
-def _unpacked(data: bytes) -> tuple[np.ndarray, bytes]:
-    begin = 4 + 4 * int.from_bytes(data[:4], "little")
-    return np.frombuffer(_numbers(data[4:begin]), "<u4"), data[begin:]
+    @F.arrow_udf("binary")
+    def encoded(words: pa.Array) -> pa.Array:
+        merges = _merges(ranks).encode_ordinary
+        return pa.array([np.array(merges(word), "<i4").tobytes() for word in words.to_pylist()], pa.binary())
+
+    counts = docs.where("text is not null").select("text").mapInArrow(counted, "word string, n long")
+    words = written(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    return words.where(F.col("n") * share >= total).select("word", encoded("word").alias("ids"))
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, groups: int = 1024) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
     """(doc_id, ids): the ids of every text, as an array of int.
 
     ``ranks`` is the path of the rank file on every machine.  Each match of
     ``pattern`` is encoded separately and no text is a special token.  Null
     and empty texts have no ids.  Every row gives one, with a null or
-    repeated doc_id too.  A task holds the distinct words of one of ``groups``
-    at a time; large corpora need more.
+    repeated doc_id too.
     """
-    group = lambda words: np.fromiter((zlib.crc32(word.encode()) % groups for word in words), np.int64, len(words))
-    table = word_blocks(docs, lambda: regex.compile(pattern).findall, order=group)
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = row["words"]
-                used, begin = np.unique(group(words), return_index=True)
-                parts = [words[i:j] for i, j in pairwise([*begin.tolist(), len(words)])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]] * len(used), pa.int64()), pa.array(used),
-                     pa.array([_packed(map(len, part), "".join(part).encode()) for part in parts], pa.binary())], ["block", "part", "words"])
+    frequent = frequent_words(docs, ranks, pattern).toArrow()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges, known, now = _merges(ranks).encode_ordinary, {}, None
-        for batch in batches:
-            out = []
-            for part, data in zip(batch["part"].to_pylist(), batch["words"]):
-                if part != now:
-                    known, now = {}, part
-                sizes, text = _unpacked(data.as_py())
-                text, ids = text.decode(), []
-                for begin, end in pairwise(np.cumsum([0, *sizes]).tolist()):
-                    word = text[begin:end]
-                    if word not in known:
-                        known[word] = np.array(merges(word), "<u4").tobytes()
-                    ids.append(known[word])
-                out.append(_packed((len(i) // 4 for i in ids), _planes(b"".join(ids))))
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], pa.array(out, pa.binary())], ["block", "part", "ids"])
-
-    # The copies of a word, one from each block, all come to one task, one group of words after the other.
-    words = table.select("block", "words").mapInArrow(dealt, "block long, part long, words binary").repartition("part").sortWithinPartitions("part")
-    back = (written(words.mapInArrow(encoded, "block long, part long, ids binary"), "words")
-            .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("found")))
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row, found = {name: batch.column(name)[i].as_py() for name in PLACES}, batch.column("found")[i].as_py() or []
-                # The ids of all words on end, and where those of each word lie.
-                sizes, ids = zip(*(_unpacked(part["ids"]) for part in found)) if found else ((), ())
-                size, flat = np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64), np.frombuffer(b"".join(map(_numbers, ids)), "<i4")
-                begin = np.cumsum(size) - size
-                documents = documents_of(row)
-                while some := list(islice(documents, 200)):
-                    names, places = zip(*some)
-                    at = np.concatenate(places)
-                    n = size[at]
-                    ends = np.concatenate(([0], np.cumsum(n)))
-                    ids = flat[np.repeat(begin[at] - ends[:-1], n) + np.arange(ends[-1])]
-                    offsets = ends[np.cumsum([0, *map(len, places)])].astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))], ["doc_id", "ids"])
-
-    return (table.drop("words").join(back, "block", "left")
-            .select(*PLACES, "found").mapInArrow(joined, "doc_id long, ids array<int>"))
+        split, ids_of = regex.compile(pattern).findall, _Known(frequent, ranks).__getitem__
+        for batch in sliced(batches, 1 << 20):
+            ids = [b"".join(map(ids_of, split(text.as_py()))) for text in batch.column(1)]
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(encoded, "doc_id long, ids array<int>")
 
 
 def with_decoded(encodings: DataFrame, ranks: str, name: str = "decoded") -> DataFrame:
@@ -139,7 +117,10 @@ def with_decoded(encodings: DataFrame, ranks: str, name: str = "decoded") -> Dat
     """
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        tokens = _tokens(ranks)
-        return pa.array([b"".join([tokens[i] for i in row.values.to_pylist()]) for row in ids], pa.binary())
+        tokens = _tokens(ranks).take(ids.flatten())
+        if tokens.null_count:
+            raise KeyError("an id without a token")
+        ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens), b"")
 
     return encodings.withColumn(name, decoded("ids"))

@@ -20,22 +20,16 @@ PLACES = ["doc_ids", "lengths", "bytes", "places"]
 
 
 def word_blocks(docs: DataFrame, splitter: Callable[[], Callable[[str], list[str]]], documents: int = 20_000,
-                size: int = 1 << 22, order: Callable[[list[str]], np.ndarray] | None = None) -> DataFrame:
+                size: int = 1 << 22) -> DataFrame:
     """(block, doc_ids, lengths, bytes, places, words): the texts split by
     the function that ``splitter`` makes.  Null texts are empty.  A block has
-    at most ``documents`` texts and about ``size`` characters; its words stand
-    in the order of the numbers that ``order`` gives them, if any."""
+    at most ``documents`` texts and about ``size`` characters."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, number = splitter(), TaskContext.get().partitionId() << 32
         words, ids, places, held = {}, [], [], 0
 
         def packed() -> pa.RecordBatch:
             names, at = list(words), np.concatenate([np.zeros(0, "<u4"), *places])
-            if order and names:
-                moved = np.argsort(order(names), kind="stable")
-                names, rank = [names[i] for i in moved.tolist()], np.empty(len(names), "<u4")
-                rank[moved] = np.arange(len(names))
-                at = rank[at]
             planes = at.view(np.uint8).reshape(-1, 4).T.tobytes()
             row = {"block": number, "doc_ids": ids, "lengths": list(map(len, places)), "bytes": len(planes),
                    "places": pa.compress(planes, "zstd", asbytes=True), "words": names}
