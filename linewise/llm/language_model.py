@@ -20,8 +20,8 @@ KIND = "least(char_length(word) div 5, 3) + if(word rlike '[a-z]$', 4, 0) + if(c
 KINDS = 16
 
 
-def _words(text: str) -> list[str]:
-    return [word.decode() for word in text.encode().lower().split()]
+def _words(text: str) -> list[bytes]:
+    return text.encode().lower().split()
 
 
 def _averaged(weights: DataFrame) -> Row | None:
@@ -56,13 +56,14 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                n = np.zeros(len(row["words"]), np.int64)
+            for i in range(batch.num_rows):
+                row, words = {name: batch.column(name)[i].as_py() for name in ["block", *PLACES]}, batch.column("words")[i].values
+                n = np.zeros(len(words), np.int64)
                 for doc, at in documents_of(row):
                     if not out(doc):
                         np.add.at(n, at, 1)
                 yield pa.RecordBatch.from_arrays([pa.array([row["block"]] * len(n), pa.int64()), pa.array(np.arange(len(n), dtype=np.int32)),
-                                                  pa.array(row["words"], pa.string()), pa.array(n)], ["block", "place", "word", "n"])
+                                                  words, pa.array(n)], ["block", "place", "word", "n"])
 
     words = written(blocks.mapInArrow(counted, "block long, place int, word string, n long"), "words")
     totals = written(words.groupBy("word").agg(F.sum("n").alias("c")), "totals")

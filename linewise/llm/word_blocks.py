@@ -6,7 +6,9 @@ and its documents be put together again from what was found for the words.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,14 @@ from linewise.llm.steps import written
 PLACES = ["doc_ids", "lengths", "bytes", "places"]
 
 
-def word_blocks(docs: DataFrame, splitter: Callable[[], Callable[[str], list[str]]], documents: int = 20_000,
+def word_blocks(docs: DataFrame, splitter: Callable[[], Callable[[str], list[bytes]]], documents: int = 20_000,
                 size: int = 1 << 22) -> DataFrame:
     """(block, doc_ids, lengths, bytes, places, words): the texts split by
-    the function that ``splitter`` makes.  Null texts are empty.  A block has
-    at most ``documents`` texts and about ``size`` characters."""
+    the function that ``splitter`` makes, into words in UTF-8.  Null texts are
+    empty.  A block has at most ``documents`` texts and about ``size`` characters."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, number = splitter(), TaskContext.get().partitionId() << 32
-        words, ids, places, held = {}, [], [], 0
+        words, ids, places, held = defaultdict(count().__next__), [], [], 0
 
         def packed() -> pa.RecordBatch:
             names, at = list(words), np.concatenate([np.zeros(0, "<u4"), *places])
@@ -38,12 +40,12 @@ def word_blocks(docs: DataFrame, splitter: Callable[[], Callable[[str], list[str
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
-                places.append(np.array([words.setdefault(w, len(words)) for w in split(text)], "<u4"))
+                places.append(np.fromiter(map(words.__getitem__, split(text)), "<u4"))
                 ids.append(doc)
                 held += len(text)
                 if len(ids) == documents or held > size:
                     yield packed()
-                    number, words, ids, places, held = number + 1, {}, [], [], 0
+                    number, words, ids, places, held = number + 1, defaultdict(count().__next__), [], [], 0
         if ids:
             yield packed()
 
