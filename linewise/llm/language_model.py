@@ -20,10 +20,6 @@ KIND = "least(char_length(word) div 5, 3) + if(word rlike '[a-z]$', 4, 0) + if(c
 KINDS = 16
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().lower().split()
-
-
 def _averaged(weights: DataFrame) -> Row | None:
     """The mean of all rows of weights, 32 at a time."""
     def mean(table: pa.Table) -> pa.Table:
@@ -52,20 +48,7 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
     among words of that kind.
     """
     out = lambda doc: zlib.crc32(str(doc).encode()) % folds == fold
-    blocks = word_blocks(docs, lambda: _words)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row, words = {name: batch.column(name)[i].as_py() for name in ["block", *PLACES]}, batch.column("words")[i].values
-                n = np.zeros(len(words), np.int64)
-                for doc, at in documents_of(row):
-                    if not out(doc):
-                        np.add.at(n, at, 1)
-                yield pa.RecordBatch.from_arrays([pa.array([row["block"]] * len(n), pa.int64()), pa.array(np.arange(len(n), dtype=np.int32)),
-                                                  words, pa.array(n)], ["block", "place", "word", "n"])
-
-    words = written(blocks.mapInArrow(counted, "block long, place int, word string, n long"), "words")
+    blocks, words = word_blocks(docs, lambda doc: not out(doc))
     totals = written(words.groupBy("word").agg(F.sum("n").alias("c")), "totals")
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(out(None)))
     ends = docs.where(~held).count()
@@ -82,12 +65,8 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
     for r in kinds:
         counts[WORDS + r.kind], rare[r.kind] = r.n, r.n + r.v + 1
 
-    # Frequent words, which stand in every block, are known on the map side; only rare ones are shuffled.
-    known = words.join(top, "word", "left").select("block", "place", "word", "c", "symbol")
-    others = (known.where("symbol is null").drop("c").join(totals, "word")
-              .select("block", "place", "word", "c", F.expr(f"{WORDS} + {KIND}").cast("int").alias("symbol")))
-    found = (known.where("symbol is not null").unionByName(others).groupBy("block")
-             .agg(F.collect_list(F.struct("place", "c", "symbol")).alias("found")))
+    symbols = totals.join(top.drop("c"), "word", "left").withColumn("symbol", F.coalesce("symbol", F.expr(f"{WORDS} + {KIND}").cast("int")))
+    found = words.join(symbols, "word").groupBy("block").agg(F.collect_list(F.struct("place", "c", "symbol")).alias("found"))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = lambda c: np.log10((c + 1) / (tokens + variety + 1))
@@ -106,7 +85,7 @@ def document_likelihoods(docs: DataFrame, folds: int = 7, fold: int = 2, rounds:
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "rare_score", "symbols"]
     kinds_of = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
-    texts = written(blocks.drop("words").join(found, "block", "left").select(*PLACES, "found").mapInArrow(
+    texts = written(blocks.join(found, "block", "left").select(*PLACES, "found").mapInArrow(
         spelled, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, rare_score double, symbols binary"), "symbols")
 
     model = new_model(counts)

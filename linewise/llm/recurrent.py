@@ -24,22 +24,29 @@ def new_model(counts: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
             "words": 0 * normal(CLASSES, HIDDEN, WIDTH), "word_bias": words.astype(np.float32)}
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 def _step(model: dict, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    given, carried = model["inputs"][symbols], state @ model["state"]
-    gates = _sigmoid(given[:, :2 * HIDDEN] + carried[:, :2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    fresh = np.tanh(given[:, 2 * HIDDEN:] + reset * carried[:, 2 * HIDDEN:])
-    return fresh + keep * (state - fresh), keep, reset, fresh, carried[:, 2 * HIDDEN:]
+    """The state after the symbols, the gates keep and reset, the fresh part, and what the reset gate acts on."""
+    parts = model["inputs"].reshape(-1, HIDDEN).take(symbols * 3 + np.arange(3)[:, None], axis=0)
+    carried = state @ model["state"].reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2)
+    gates, fresh = parts[:2], parts[2]
+    gates += carried[:2]
+    gates *= 0.5  # the logistic function, as a hyperbolic tangent
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    fresh += gates[1] * carried[2]
+    np.tanh(fresh, out=fresh)
+    after = state - fresh
+    after *= gates[0]
+    after += fresh
+    return after, *gates, fresh, carried[2]
 
 
 def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(log probability of each row's column ``at``, all probabilities times
     a total, that total); overwrites ``x``."""
-    x -= x.max(axis=1, keepdims=True)
+    if max(x.max(), -x.min()) > 60:  # only then could a sum overflow or vanish
+        x -= x.max(axis=1, keepdims=True)
     chosen = x[np.arange(len(x)), at]
     np.exp(x, out=x)
     total = x @ np.ones(x.shape[1], x.dtype)
@@ -48,7 +55,7 @@ def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
 def _errors(p: np.ndarray, total: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Loss gradients of the scores behind ``_softmax``."""
-    p /= total[:, None]
+    p *= (1 / total)[:, None]
     p[np.arange(len(p)), at] -= 1
     return p
 
@@ -59,7 +66,9 @@ def _predict(model: dict, states: np.ndarray, targets: np.ndarray, grads: dict |
     classes = np.where(targets < WORDS, targets // WIDTH, targets - WORDS + CLASSES).astype(np.uint8)
     order = np.argsort(classes, kind="stable")  # the rows of a class lie together
     states, within, classes = states[order], targets[order] % WIDTH, classes[order]
-    score, *p = _softmax(states @ model["classes"] + model["class_bias"], classes)
+    scores = states @ model["classes"]
+    scores += model["class_bias"]
+    score, *p = _softmax(scores, classes)
     back = None
     if grads is not None:
         p = _errors(*p, classes)
@@ -112,30 +121,49 @@ def gradients(model: dict, symbols: np.ndarray, targets: np.ndarray, state: np.n
     """Loss gradients over one window of streams (step, stream), the summed
     loss, and the state after it.  A state is cleared where a text ended."""
     grads = {name: np.zeros_like(value) for name, value in model.items()}
-    steps = []
-    for now in symbols:
-        state = state * (now != 0)[:, None]
-        after = _step(model, now, state)
-        steps.append((now, state, *after[1:]))
-        state = after[0]
-        steps[-1] += (state,)
-    score, back = _predict(model, np.concatenate([s[-1] for s in steps]), targets.ravel(), grads)
-    back = back.reshape(*symbols.shape, HIDDEN)
-    later, given = np.zeros_like(state), []
-    for t in reversed(range(len(steps))):
-        now, held, keep, reset, fresh, carried, _ = steps[t]
-        later = later + back[t]
-        new = later * (1 - keep) * (1 - fresh ** 2)
-        gates = np.concatenate((later * (held - fresh) * keep * (1 - keep), new * carried * reset * (1 - reset)), 1)
-        through = np.concatenate((gates, new * reset), 1)
-        grads["state"] += held.T @ through
-        given.append(np.concatenate((gates, new), 1))
-        later = (later * keep + through @ model["state"].T) * (now != 0)[:, None]
-    read = symbols[::-1].ravel()
-    order = np.argsort(read, kind="stable")
-    seen, first = np.unique(read[order], return_index=True)
-    grads["inputs"][seen] = np.add.reduceat(np.concatenate(given)[order], first)
-    return grads, -float(score.sum()), state
+    shape = (*symbols.shape, HIDDEN)
+    held, states, keeps, resets = (np.empty(shape, state.dtype) for _ in range(4))
+    errors = np.empty((3, *shape), state.dtype)  # of keep, reset and fresh: first for each unit of the state's error
+    for t, now in enumerate(symbols):
+        held[t] = state
+        held[t, now == 0] = 0
+        states[t], keep, reset, fresh, carried = _step(model, now, held[t])
+        state, keeps[t], resets[t] = states[t], keep, reset
+        shut = 1 - keep
+        np.multiply(shut, 1 - fresh * fresh, out=errors[2, t])
+        np.multiply((held[t] - fresh) * keep, shut, out=errors[0, t])
+        np.multiply(errors[2, t] * carried, reset * (1 - reset), out=errors[1, t])
+    score, back = _predict(model, states.reshape(-1, HIDDEN), targets.ravel(), grads)
+    back = back.reshape(shape)
+    later, weights = np.zeros_like(state), np.ascontiguousarray(model["state"].reshape(HIDDEN, 3, HIDDEN).transpose(1, 2, 0))
+    for t in reversed(range(len(symbols))):
+        later += back[t]
+        errors[:, t] *= later
+        resets[t] *= errors[2, t]
+        later *= keeps[t]
+        for error, weight in zip((errors[0, t], errors[1, t], resets[t]), weights):
+            later += error @ weight
+        later[symbols[t] == 0] = 0
+    through = (errors[0], errors[1], resets)
+    grads["state"] += np.concatenate([held.reshape(-1, HIDDEN).T @ error.reshape(-1, HIDDEN) for error in through], axis=1)
+    units = np.arange(3 * HIDDEN).reshape(3, 1, HIDDEN) + symbols.reshape(-1, 1) * (3 * HIDDEN)
+    np.add.at(grads["inputs"].reshape(-1), units.ravel(), errors.ravel())
+    return grads, -float(score.sum()), state.copy()
+
+
+def _adjust(weights: np.ndarray, grad: np.ndarray, mean: np.ndarray, square: np.ndarray, size: int, rate: float, update: int) -> None:
+    """One step of Adam, in place, by the gradient summed over ``size`` symbols; overwrites ``grad``."""
+    grad /= size
+    mean *= 0.9
+    mean += 0.1 * grad
+    grad *= grad
+    square *= 0.99
+    square += 0.01 * grad
+    np.sqrt(np.multiply(square, 1 / (1 - 0.99 ** update), out=grad), out=grad)
+    grad += 1e-6
+    np.divide(mean, grad, out=grad)
+    grad *= rate / (1 - 0.9 ** update)
+    weights -= grad
 
 
 def train(model: dict, texts: list[np.ndarray], streams: int | None = None, window: int = 16) -> dict:
@@ -160,15 +188,6 @@ def train(model: dict, texts: list[np.ndarray], streams: int | None = None, wind
         part = slice(begin, begin + window)
         grads, _, state = gradients(model, symbols[part], targets[part], state)
         grad = np.concatenate([value.ravel() for value in grads.values()])
-        grad /= targets[part].size
-        mean *= 0.9
-        mean += 0.1 * grad
-        grad *= grad
-        square *= 0.99
-        square += 0.01 * grad
-        size = np.sqrt(np.multiply(square, 1 / (1 - 0.99 ** update), out=grad), out=grad)
-        size += 1e-6
-        step = np.divide(mean, size, out=size)
-        step *= rate / (1 - 0.9 ** update)
-        weights -= step
+        for at in range(0, len(grad), 1 << 14):  # parts that stay in the processor's cache
+            _adjust(*(x[at:at + (1 << 14)] for x in (weights, grad, mean, square)), targets[part].size, rate, update)
     return model

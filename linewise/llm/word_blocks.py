@@ -6,12 +6,11 @@ and its documents be put together again from what was found for the words.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,40 +18,57 @@ from pyspark.sql import functions as F
 from linewise.llm.steps import written
 
 PLACES = ["doc_ids", "lengths", "bytes", "places"]
+WORDS = ["place", "word", "n"]
 
 
-def word_blocks(docs: DataFrame, splitter: Callable[[], Callable[[str], list[bytes]]], documents: int = 20_000,
-                size: int = 1 << 22) -> DataFrame:
-    """(block, doc_ids, lengths, bytes, places, words): the texts split by
-    the function that ``splitter`` makes, into words in UTF-8.  Null texts are
-    empty.  A block has at most ``documents`` texts and about ``size`` characters."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, number = splitter(), TaskContext.get().partitionId() << 32
-        words, ids, places, held = defaultdict(count().__next__), [], [], 0
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """(words in each text, all words): A-Z lower-cased, split at ASCII white space."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = lists.flatten()
+    real = pc.not_equal(words, "")  # white space at either end of a text leaves an empty part
+    before = np.concatenate(([0], np.cumsum(real.to_numpy(zero_copy_only=False))))
+    return np.diff(before[lists.offsets.to_numpy()]), words.filter(real)
+
+
+def word_blocks(docs: DataFrame, counts: Callable[[int | None], bool], documents: int = 20_000,
+                size: int = 1 << 23) -> tuple[DataFrame, DataFrame]:
+    """(block, doc_ids, lengths, bytes, places) and (block, place, word, n).
 
-        def packed() -> pa.RecordBatch:
-            names, at = list(words), np.concatenate([np.zeros(0, "<u4"), *places])
-            planes = at.view(np.uint8).reshape(-1, 4).T.tobytes()
-            row = {"block": number, "doc_ids": ids, "lengths": list(map(len, places)), "bytes": len(planes),
-                   "places": pa.compress(planes, "zstd", asbytes=True), "words": names}
-            return pa.RecordBatch.from_pylist([row], schema=blocks)
+    The first has a row per block, of at most ``documents`` texts and about
+    ``size`` bytes; null texts are empty.  The second has its distinct words,
+    and how often each stands in the texts whose doc_id ``counts``.
+    """
+    def packed(number: int, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts = (pa.concat_arrays([batch.column(i) for batch in batches]) for i in (0, 1))
+        lengths, words = split_words(texts)
+        ids, coded = ids.to_pylist(), words.dictionary_encode()
+        at, words = coded.indices.to_numpy().astype("<u4"), coded.dictionary
+        planes = at.view(np.uint8).reshape(-1, 4).T.tobytes()
+        yield pa.RecordBatch.from_pylist([{"block": number, "doc_ids": ids, "lengths": lengths.tolist(), "bytes": len(planes),
+                                           "places": pa.compress(planes, "zstd", asbytes=True)}], schema=rows)
+        n = np.bincount(at[np.repeat(np.array([counts(doc) for doc in ids], bool), lengths)], minlength=len(words))
+        found = {"block": pa.array(np.full(len(words), number)), "place": pa.array(np.arange(len(words), dtype=np.int32)),
+                 "word": words, "n": pa.array(n)}
+        yield pa.RecordBatch.from_arrays([found.get(f.name, pa.nulls(len(words), f.type)) for f in rows], schema=rows)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, waiting, texts, held = TaskContext.get().partitionId() << 32, [], 0, 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                places.append(np.fromiter(map(words.__getitem__, split(text)), "<u4"))
-                ids.append(doc)
-                held += len(text)
-                if len(ids) == documents or held > size:
-                    yield packed()
-                    number, words, ids, places, held = number + 1, defaultdict(count().__next__), [], [], 0
-        if ids:
-            yield packed()
-
-    blocks = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                        ("bytes", pa.int64()), ("places", pa.binary()), ("words", pa.list_(pa.string()))])
-    return written(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(
-        cut, "block long, doc_ids array<long>, lengths array<long>, bytes long, places binary, words array<string>"), "blocks")
+            begin = 0
+            for end, length in enumerate(pc.binary_length(batch.column(1)).to_pylist(), 1):
+                texts, held = texts + 1, held + length
+                if texts == documents or held > size:
+                    yield from packed(number, [*waiting, batch.slice(begin, end - begin)])
+                    number, waiting, texts, held, begin = number + 1, [], 0, 0, end
+            waiting.append(batch.slice(begin))
+        if texts:
+            yield from packed(number, waiting)
+
+    rows = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("bytes", pa.int64()),
+                      ("places", pa.binary()), ("place", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
+    both = written(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).mapInArrow(
+        cut, "block long, doc_ids array<long>, lengths array<long>, bytes long, places binary, place int, word string, n long"), "blocks")
+    return both.where("places is not null").select("block", *PLACES), both.where("word is not null").select("block", *WORDS)
 
 
 def documents_of(row: dict) -> Iterator[tuple[int | None, np.ndarray]]:

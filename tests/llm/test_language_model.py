@@ -7,8 +7,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from linewise.llm import language_model, recurrent
+from linewise.llm import language_model, recurrent, word_blocks
 from linewise.llm.language_model import document_likelihoods
 from linewise.llm.recurrent import HIDDEN, WORDS, gradients, log_likelihoods, new_model, train
 
@@ -64,6 +65,39 @@ def test_every_training_text_is_learnt(spark, sf001, monkeypatch):
     assert sum(learnt) == tokens
 
 
+def test_words_of_a_block_are_stored_once(spark, monkeypatch):
+    stored, written = [], word_blocks.written
+
+    def noted(df, label):
+        stored.append(df.columns)
+        return written(df, label)
+
+    monkeypatch.setattr(word_blocks, "written", noted)
+    monkeypatch.setattr(language_model, "written", noted)
+    docs = spark.createDataFrame([(1, "a b"), (2, "b c")], "doc_id long, text string")
+    assert document_likelihoods(docs).count() == 2
+    assert sum("block" in columns for columns in stored) == 1
+
+
+def test_words_are_split_at_ascii_white_space_only():
+    texts = ["", " \t", " Foo\x0b\x0cbar\n", "\u00c9 a\x1cb\x85c\xa0d A\x00b\r\tq", "x"]
+    lengths, words = word_blocks.split_words(pa.array(["cut off", *texts])[1:])
+    expected = [text.encode().lower().split() for text in texts]
+    assert lengths.tolist() == list(map(len, expected))
+    assert [word.encode() for word in words.to_pylist()] == sum(expected, [])
+
+
+def test_blocks_hold_every_text(spark):
+    texts = [(i if i % 5 else None, None if i % 7 == 0 else "B a " * (i % 4) + str(i)) for i in range(50)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    blocks, words = word_blocks.word_blocks(docs, lambda doc: doc is not None, documents=8, size=60)
+    names = {(r.block, r.place): r.word for r in words.collect()}
+    found = [(doc, [names[r.block, place] for place in at.tolist()]) for r in blocks.collect() for doc, at in word_blocks.documents_of(r.asDict())]
+    order = lambda rows: sorted(rows, key=str)
+    assert order(found) == order((doc, (text or "").lower().split()) for doc, text in texts)
+    assert sum(r.n for r in words.collect()) == sum(len(at) for doc, at in found if doc is not None)
+
+
 def test_scores_of_the_corpus(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     docs = docs.unionByName(spark.createDataFrame([(-1, None), (-2, " "), (-4, "a" * 30_000)], docs.schema))
